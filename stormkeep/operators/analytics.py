@@ -216,3 +216,17 @@ def analyst_view(curated_details: DataFrame, curated_fatalities: DataFrame) -> D
         F.coalesce(F.sum("_direct"), F.lit(0)).cast("bigint").alias("direct_death_records"),
         F.coalesce(F.sum("_indirect"), F.lit(0)).cast("bigint").alias("indirect_death_records"),
     )
+
+
+def partition_profile(df: DataFrame, label: str) -> DataFrame:
+    """Rows per physical partition of ``df`` as read, with the smallest and
+    largest partition sizes and their ratio, to judge skew. The per-partition
+    table has one row per partition, so the closing window is small."""
+    sizes = df.groupBy(F.spark_partition_id().alias("partition_id")).agg(
+        F.count(F.lit(1)).alias("row_count"))
+    whole = Window.partitionBy(F.lit(label))
+    return sizes.select(
+        F.lit(label).alias("layout"), "partition_id", "row_count",
+        F.min("row_count").over(whole).alias("min_rows"),
+        F.max("row_count").over(whole).alias("max_rows"),
+    )

@@ -293,3 +293,321 @@ def promote_new(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def year_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return rel.year_coverage(CurrentData(spark, data_dir).selected, 1950, 2026)
+
+
+# -- numbering and layouts ------------------------------------------------------
+def number_details(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Global chronological 1-based row number of every curated details row."""
+    from stormkeep.plans.layouts import number_rows
+
+    numbered = number_rows(CurrentData(spark, data_dir).curated_details(), "details")
+    return numbered.select("ROWNUM", *schemas.CHRONOLOGICAL_ORDER["details"])
+
+
+def number_fatalities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Global chronological 1-based row number of every curated fatalities row."""
+    from stormkeep.plans.layouts import number_rows
+
+    numbered = number_rows(CurrentData(spark, data_dir).curated_fatalities(), "fatalities")
+    return numbered.select("ROWNUM", *schemas.CHRONOLOGICAL_ORDER["fatalities"])
+
+
+def _bucket_job(spark: SparkSession, data_dir: str, table: str, ids: list[str]) -> DataFrame:
+    """Write one bucketed layout per bucket size and read the assignment back."""
+    from stormkeep.context import new_run_dir
+    from stormkeep.plans.layouts import BUCKET_SIZES, Layouts, number_rows
+
+    cd = CurrentData(spark, data_dir)
+    curated = cd.curated_details() if table == "details" else cd.curated_fatalities()
+    layouts = Layouts(spark, new_run_dir(spark, f"buckets-{table}"))
+    numbered = number_rows(curated, table)
+    out = None
+    for size in BUCKET_SIZES[table]:
+        from stormkeep.plans.layouts import write_bucketed
+
+        layout = f"bucket_{size}"
+        write_bucketed(numbered, size, layouts.path(table, layout))
+        part = layouts.read(table, layout).select(
+            F.lit(size).cast("bigint").alias("bucket_size"), "PARTN", "ROWNUM", *ids)
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
+def bucket_details(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Curated details in equal-depth buckets of 218920 and 88850 row numbers."""
+    return _bucket_job(spark, data_dir, "details", ["EVENT_ID"])
+
+
+def bucket_fatalities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Curated fatalities in equal-depth buckets of 2560 and 1020 row numbers."""
+    return _bucket_job(spark, data_dir, "fatalities", ["FATALITY_ID", "EVENT_ID"])
+
+
+def bucket_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per bucket in every bucketed layout of both tables."""
+    parts = []
+    for table, job in (("details", bucket_details), ("fatalities", bucket_fatalities)):
+        parts.append(job(spark, data_dir).groupBy("bucket_size", "PARTN").agg(
+            F.count(F.lit(1)).alias("row_count")).select(
+            F.lit(table).alias("table_name"), "bucket_size", "PARTN", "row_count"))
+    return parts[0].unionByName(parts[1])
+
+
+def last_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 fatalities rows with the largest (PARTN, ROWNUM) of the
+    2560-row bucketed layout, newest first."""
+    from stormkeep.context import new_run_dir
+    from stormkeep.plans.layouts import Layouts, number_rows, write_bucketed
+
+    layouts = Layouts(spark, new_run_dir(spark, "last-rows"))
+    numbered = number_rows(CurrentData(spark, data_dir).curated_fatalities(), "fatalities")
+    write_bucketed(numbered, 2560, layouts.path("fatalities", "bucket_2560"))
+    return (layouts.read("fatalities", "bucket_2560")
+            .orderBy(F.desc("PARTN"), F.desc("ROWNUM")).limit(20)
+            .select("PARTN", "ROWNUM", "FATALITY_ID", "EVENT_ID", "FATALITY_TIMESTAMP"))
+
+
+def _built_layouts(spark: SparkSession, data_dir: str):
+    from stormkeep.context import new_run_dir
+    from stormkeep.plans.layouts import Layouts
+
+    cd = CurrentData(spark, data_dir)
+    layouts = Layouts(spark, new_run_dir(spark, "layouts"))
+    layouts.write("details", cd.curated_details())
+    layouts.write("fatalities", cd.curated_fatalities())
+    return cd, layouts
+
+
+def build_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the seven curated layouts and count rows per folder of each."""
+    _, layouts = _built_layouts(spark, data_dir)
+    return layouts.counts()
+
+
+def benchmark_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The six benchmark questions answered on every layout; elapsed times
+    are written beside the layouts (``benchmark_timings``)."""
+    _, layouts = _built_layouts(spark, data_dir)
+    answers, timings = layouts.benchmark()
+    timings.write.mode("overwrite").parquet(f"{layouts.root}/benchmark_timings")
+    return answers
+
+
+def view_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Register the raw, curated and bucketed tables for SQL and count them."""
+    from stormkeep.plans.views import register_views
+
+    cd, layouts = _built_layouts(spark, data_dir)
+    names = register_views(spark, cd, layouts)
+    parts = [spark.table(n).agg(F.count(F.lit(1)).alias("row_count"))
+             .select(F.lit(n).alias("view_name"), "row_count") for n in names]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def partition_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per physical partition of the stored default details layout, with
+    the smallest and largest partition, to judge skew."""
+    from stormkeep.context import new_run_dir
+    from stormkeep.plans.layouts import Layouts, write_default
+
+    layouts = Layouts(spark, new_run_dir(spark, "profile"))
+    write_default(CurrentData(spark, data_dir).curated_details(), layouts.path("details", "default"))
+    return an.partition_profile(layouts.read("details", "default"), "details/default")
+
+
+def write_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Curated details written one folder per year and read back."""
+    from stormkeep.context import new_run_dir
+    from stormkeep.plans.layouts import Layouts, write_by_year as write
+
+    layouts = Layouts(spark, new_run_dir(spark, "by-year"))
+    write(CurrentData(spark, data_dir).curated_details(), layouts.path("details", "by_year"))
+    return layouts.read("details", "by_year").select(*schemas.CURATED_DETAILS_COLUMNS)
+
+
+def write_curated_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Curated fatalities written as plain Parquet and read back."""
+    from stormkeep.context import new_run_dir
+    from stormkeep.plans.layouts import Layouts, write_default
+
+    layouts = Layouts(spark, new_run_dir(spark, "curated"))
+    write_default(CurrentData(spark, data_dir).curated_fatalities(), layouts.path("fatalities", "default"))
+    return layouts.read("fatalities", "default")
+
+
+def export_casualty_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The yearly casualty series exported as one CSV file with a header,
+    read back with its four typed columns."""
+    from stormkeep.context import new_run_dir
+    from stormkeep.sources.files import export_csv, read_csv
+
+    path = new_run_dir(spark, "export") + "/casualties_by_year"
+    export_csv(casualties_by_year(spark, data_dir), path)
+    return read_csv(spark, path, "year int, events bigint, deaths bigint, injuries bigint")
+
+
+# -- quality -------------------------------------------------------------------------
+def check_details_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
+    return CurrentData(spark, data_dir).release_rows("details").violations()
+
+
+def check_fatality_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
+    return CurrentData(spark, data_dir).release_rows("fatalities").violations()
+
+
+def _file_counts(cd: CurrentData, table: str) -> DataFrame:
+    files = cd.current(table)
+    counts = cd.release_rows(table, files).file_counts()
+    return (files.select("table_name", "data_year", "file_name", F.col("path").alias("source_file"))
+            .join(counts, "source_file", "left")
+            .fillna(0, ["file_rows", "loaded_rows", "quarantined_rows", "repeat_rows"]))
+
+
+def reconcile_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per table: source rows of the current releases against stored,
+    quarantined and repeated rows."""
+    cd = CurrentData(spark, data_dir)
+    parts = []
+    for table in schemas.LOADED_TABLES:
+        sums = _file_counts(cd, table).agg(
+            F.sum("file_rows").alias("file_rows"),
+            F.sum("quarantined_rows").alias("quarantined_rows"),
+            F.sum("repeat_rows").alias("repeat_rows"))
+        stored = cd.loaded(table, []).agg(F.count(F.lit(1)).alias("stored_rows"))
+        parts.append(sums.unionByName(stored, allowMissingColumns=True).agg(
+            *[F.max(c).cast("bigint").alias(c) for c in
+              ("file_rows", "stored_rows", "quarantined_rows", "repeat_rows")]
+        ).select(F.lit(table).alias("table_name"), "*"))
+    out = parts[0].unionByName(parts[1]).fillna(0)
+    return out.withColumn(
+        "balanced",
+        F.col("file_rows") == F.col("stored_rows") + F.col("quarantined_rows") + F.col("repeat_rows"))
+
+
+def load_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per table: current releases planned, those with rows, those without."""
+    cd = CurrentData(spark, data_dir)
+    parts = []
+    for table in schemas.LOADED_TABLES:
+        counts = _file_counts(cd, table)
+        parts.append(counts.agg(
+            F.count(F.lit(1)).alias("planned"),
+            F.count_if(F.col("file_rows") > 0).alias("loaded"),
+        ).select(F.lit(table).alias("table_name"), "planned", "loaded"))
+    out = parts[0].unionByName(parts[1])
+    return out.select("table_name", "planned", "loaded", (F.col("planned") - F.col("loaded")).alias("empty"))
+
+
+def count_snapshot(spark: SparkSession, data_dir: str, year: int = 2025) -> DataFrame:
+    """Counts of both loaded tables before and after removing one calendar
+    year by year-month text; each snapshot is persisted as it is taken."""
+    from stormkeep.context import new_run_dir
+
+    cd = CurrentData(spark, data_dir)
+    root = new_run_dir(spark, "snapshot")
+    d = cd.loaded("details", ["BEGIN_YEARMONTH"])
+    f = cd.loaded("fatalities", ["FAT_YEARMONTH"])
+
+    def snap(phase: str, dd: DataFrame, ff: DataFrame) -> None:
+        row = (dd.agg(F.count(F.lit(1)).alias("details_rows"))
+               .unionByName(ff.agg(F.count(F.lit(1)).alias("fatalities_rows")), allowMissingColumns=True)
+               .agg(F.max("details_rows").alias("details_rows"), F.max("fatalities_rows").alias("fatalities_rows")))
+        row.select(F.lit(phase).alias("phase"), "*").write.mode("overwrite").parquet(f"{root}/phase={phase}")
+
+    snap("PreDelete", d, f)
+    snap("PostDelete", an.delete_year(d, "BEGIN_YEARMONTH", year), an.delete_year(f, "FAT_YEARMONTH", year))
+    return spark.read.parquet(root).select("phase", "details_rows", "fatalities_rows")
+
+
+def delete_year(spark: SparkSession, data_dir: str, year: int = 2025) -> DataFrame:
+    """Loaded details without the calendar year ``year`` of their year-month."""
+    d = CurrentData(spark, data_dir).loaded("details", ["BEGIN_YEARMONTH"])
+    return an.delete_year(d, "BEGIN_YEARMONTH", year).select("data_year", "EVENT_ID", "BEGIN_YEARMONTH")
+
+
+def replace_year(spark: SparkSession, data_dir: str, year: int = 2025) -> DataFrame:
+    """Delete a calendar year from the loaded details, then append the
+    validated rows of the year's latest landing release (not an upsert)."""
+    cd = CurrentData(spark, data_dir)
+    kept = an.delete_year(cd.loaded("details", ["BEGIN_YEARMONTH"]), "BEGIN_YEARMONTH", year)
+    landing = cd.selected.where(
+        (F.col("table_name") == "details") & (F.col("zone") == lake.LANDING_ZONE) & (F.col("data_year") == year))
+    release = rel.latest_releases(landing)
+    incoming = cd.release_rows("details", release).loaded(["BEGIN_YEARMONTH"])
+    cols = ["source_file", "EVENT_ID", "BEGIN_YEARMONTH"]
+    return kept.select(*cols).unionByName(incoming.select(*cols))
+
+
+# -- load pipelines --------------------------------------------------------------
+def _store(spark: SparkSession, label: str):
+    from stormkeep.context import new_run_dir
+    from stormkeep.plans.store import Store
+
+    return Store(spark, new_run_dir(spark, label))
+
+
+def initial_load(spark: SparkSession, data_dir: str, start_year: int = 1950) -> DataFrame:
+    """Rebuild both stored tables from every current release since
+    ``start_year``; one row per current release with its row accounting."""
+    from stormkeep.plans import loads
+
+    return loads.initial_load(_store(spark, "initial-load"), CurrentData(spark, data_dir, start_year))
+
+
+def _seeded(spark: SparkSession, data_dir: str, label: str):
+    from stormkeep.plans import loads
+
+    store = _store(spark, label)
+    cd = CurrentData(spark, data_dir)
+    loads.seed_accepted(store, cd)
+    return store, cd
+
+
+def refresh_year(spark: SparkSession, data_dir: str, year: int = 2025) -> DataFrame:
+    """From the accepted state, replace ``year`` of each table with a strictly
+    later landed release; one audited row per table."""
+    from stormkeep.plans import loads
+
+    store, cd = _seeded(spark, data_dir, "refresh")
+    return loads.refresh_year(store, cd, year).select(
+        "table_name", "action", "file_name", "pre_delete", "post_delete", "post_update")
+
+
+def add_year(spark: SparkSession, data_dir: str, year: int = 2026) -> DataFrame:
+    """From the accepted state, load the first release of ``year`` where one
+    has landed and none is accepted; one audited row per table."""
+    from stormkeep.plans import loads
+
+    store, cd = _seeded(spark, data_dir, "add")
+    return loads.add_year(store, cd, year).select(
+        "table_name", "action", "file_name", "pre_delete", "post_delete", "post_update")
+
+
+def audit_row(spark: SparkSession, data_dir: str, year: int = 2025) -> DataFrame:
+    """The six counts of a year refresh in one row."""
+    from stormkeep.operators.audits import audit_row as combine
+    from stormkeep.plans import loads
+
+    store, cd = _seeded(spark, data_dir, "audit")
+    return combine(loads.refresh_year(store, cd, year))
+
+
+def refresh_verdict(spark: SparkSession, data_dir: str, year: int = 2025) -> DataFrame:
+    """Per table: did the delete remove rows, did the reload restore the
+    count, and does the load add up."""
+    from stormkeep.operators.audits import refresh_verdict as judge
+    from stormkeep.plans import loads
+
+    store, cd = _seeded(spark, data_dir, "verdict")
+    return judge(loads.refresh_year(store, cd, year))
+
+
+def apply_landing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From the accepted state, apply every landed file in one run."""
+    from stormkeep.plans import loads
+
+    store, cd = _seeded(spark, data_dir, "landing")
+    return loads.apply_landing(store, cd)
