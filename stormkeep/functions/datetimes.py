@@ -33,7 +33,9 @@ FATALITY_DATE_PATTERN = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})$"
 FOUR_DIGITS = r"^[0-9]{4}$"
 TWO_DIGITS = r"^[0-9]{2}$"
 
-_MONTH_MAP = F.create_map(*[F.lit(x) for kv in MONTH_NUMBERS.items() for x in kv])
+
+def _month_map() -> Column:
+    return F.create_map(*[F.lit(x) for kv in MONTH_NUMBERS.items() for x in kv])
 
 
 def month_number(text: Column) -> Column:
@@ -43,7 +45,7 @@ def month_number(text: Column) -> Column:
     so ' January', 'JAN' and 'jan' all give '01'.
     """
     key = F.lower(F.substring(F.trim(text), 1, 3))
-    return F.try_element_at(_MONTH_MAP, key)
+    return F.try_element_at(_month_map(), key)
 
 
 def expand_two_digit_year(yy: Column) -> Column:
