@@ -8,17 +8,13 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
-from stormkeep.functions.datetimes import MONTH_NUMBERS
+from stormkeep.functions.datetimes import month_number_sql
 
 MONTH_NUMBER_FUNCTION = "month_number"
 
 
 def month_number_sql_body() -> str:
-    pairs = ", ".join(f"'{k}', '{v}'" for k, v in MONTH_NUMBERS.items())
-    return (
-        "CASE WHEN s IS NULL THEN '' "
-        f"ELSE try_element_at(map({pairs}), lower(substring(trim(s), 1, 3))) END"
-    )
+    return f"CASE WHEN s IS NULL THEN '' ELSE {month_number_sql('s')} END"
 
 
 def register_functions(spark: SparkSession) -> list[str]:

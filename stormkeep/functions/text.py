@@ -6,28 +6,33 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from stormkeep.functions.datetimes import _text
 
-def plain_double_text(x: Column) -> Column:
+
+def plain_double_text_sql(x: str) -> str:
     """Shortest decimal text that reads back to the same double, never in
     exponent form, with at least one digit after the point ('150.0', '0.0005').
 
     Spark renders doubles in shortest form but switches to exponent form below
-    1e-3 and from 1e7; those are re-expanded exactly from the digits.
+    1e-3 and from 1e7; those digits are re-expanded exactly through a decimal.
     """
-    s = x.cast("string")
-    big = s.try_cast("decimal(38,1)").cast("string")
-    small = s.try_cast("decimal(38,37)").cast("string")
-    expanded = F.when(s.contains("E-"), small).otherwise(big)
-    trimmed = F.regexp_replace(expanded, r"0+$", "")
-    expanded_plain = F.when(trimmed.endswith("."), F.concat(trimmed, F.lit("0"))).otherwise(trimmed)
-    return F.when(s.contains("E"), expanded_plain).otherwise(s)
+    s = f"CAST({x} AS STRING)"
+    expanded = (f"CASE WHEN {s} LIKE '%E-%' THEN CAST(try_cast({s} AS DECIMAL(38,37)) AS STRING) "
+                f"ELSE CAST(try_cast({s} AS DECIMAL(38,1)) AS STRING) END")
+    trimmed = f"regexp_replace({expanded}, '0+$', '')"
+    plain = f"CASE WHEN {trimmed} LIKE '%.' THEN concat({trimmed}, '0') ELSE {trimmed} END"
+    return f"CASE WHEN {s} LIKE '%E%' THEN {plain} ELSE {s} END"
+
+
+def plain_double_text(x: str) -> Column:
+    return F.expr(plain_double_text_sql(_text(x)))
 
 
-def as_text(col: Column, dtype: T.DataType) -> Column:
+def as_text(name: str, dtype: T.DataType) -> Column:
     """A typed column as file text: integers as plain digits, doubles as
     :func:`plain_double_text`, text unchanged, null kept."""
     if isinstance(dtype, T.StringType):
-        return col
+        return F.col(name)
     if isinstance(dtype, (T.DoubleType, T.FloatType)):
-        return plain_double_text(col)
-    return col.cast("string")
+        return plain_double_text(name)
+    return F.col(name).cast("string")

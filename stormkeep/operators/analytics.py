@@ -31,7 +31,7 @@ def events_by_state(loaded: DataFrame) -> DataFrame:
 
 def busiest_years(loaded: DataFrame) -> DataFrame:
     """Events per year of the year-month text, busiest first."""
-    out = count_by(loaded.select(dt.yearmonth_year(F.col("BEGIN_YEARMONTH")).alias("ym_year")),
+    out = count_by(loaded.select(dt.yearmonth_year("BEGIN_YEARMONTH").alias("ym_year")),
                    ["ym_year"], "event_count")
     return out.orderBy(F.desc("event_count"), "ym_year")
 
@@ -159,27 +159,36 @@ def event_type_departures(loaded: DataFrame, event_types: DataFrame) -> DataFram
     ).where(F.col("reason").isNotNull())
 
 
-def year_sources(loaded: DataFrame) -> DataFrame:
-    """The three sources of an event's year side by side, and whether they agree."""
-    ts_year = F.year(dt.event_timestamp(F.col("BEGIN_DATE_TIME")))
-    out = loaded.select(
-        "data_year", "EVENT_ID",
-        dt.yearmonth_year(F.col("BEGIN_YEARMONTH")).alias("ym_year"),
-        F.col("YEAR").alias("col_year"),
-        ts_year.alias("ts_year"),
-    )
+def year_source_exprs() -> dict[str, str]:
+    """The three sources of an event's year, as SQL over the file columns."""
+    return {
+        "ym_year": dt.yearmonth_year_sql("`BEGIN_YEARMONTH`"),
+        "col_year": "`YEAR`",
+        "ts_year": f"year({dt.event_timestamp_sql('`BEGIN_DATE_TIME`')})",
+    }
+
+
+def with_year_agreement(df: DataFrame) -> DataFrame:
+    """``agree``: all three year sources present and equal."""
     agree = (
         F.col("ym_year").isNotNull() & F.col("col_year").isNotNull() & F.col("ts_year").isNotNull()
         & (F.col("ym_year") == F.col("col_year")) & (F.col("col_year") == F.col("ts_year"))
     )
-    return out.withColumn("agree", F.coalesce(agree, F.lit(False)))
+    return df.withColumn("agree", F.coalesce(agree, F.lit(False)))
+
+
+def year_sources(loaded: DataFrame) -> DataFrame:
+    """The three sources of an event's year side by side, and whether they agree."""
+    out = loaded.select("data_year", "EVENT_ID",
+                        *[F.expr(e).alias(n) for n, e in year_source_exprs().items()])
+    return with_year_agreement(out)
 
 
 def cross_year_rows(loaded: DataFrame, table_name: str) -> DataFrame:
     """Rows whose own year (from their year-month text) is missing or differs
     from their file's data year: the rows a year refresh can lose."""
     ym = schemas.YEARMONTH_COLUMN[table_name]
-    rows = loaded.select("data_year", dt.yearmonth_year(F.col(ym)).alias("row_year"))
+    rows = loaded.select("data_year", dt.yearmonth_year(ym).alias("row_year"))
     return (
         rows.where(F.col("row_year").isNull() | (F.col("row_year") != F.col("data_year")))
         .groupBy("data_year", "row_year").agg(F.count(F.lit(1)).alias("row_count"))
@@ -190,7 +199,7 @@ def cross_year_rows(loaded: DataFrame, table_name: str) -> DataFrame:
 def delete_year(loaded: DataFrame, yearmonth_col: str, year: int) -> DataFrame:
     """Rows kept when one calendar year is removed by its year-month text;
     rows with a missing year-month stay. The file's data year plays no part."""
-    return loaded.where(~F.coalesce(dt.starts_with_year(F.col(yearmonth_col), year), F.lit(False)))
+    return loaded.where(~F.coalesce(dt.starts_with_year(yearmonth_col, year), F.lit(False)))
 
 
 def analyst_view(curated_details: DataFrame, curated_fatalities: DataFrame) -> DataFrame:

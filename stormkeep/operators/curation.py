@@ -1,7 +1,9 @@
 """Curated tables: cleaned projections of the loaded release rows.
 
-Every transform is one ``select`` of built-in expressions over the loaded
-rows, so they fuse into the scan's code-generated stage.
+Each curated column is one SQL expression over the file columns. Applied to
+loaded rows they form one ``select``; applied through
+``ReleaseRows.validated`` they are evaluated before the key validation, so
+the validation carries small fixed-width values instead of raw text.
 """
 
 from __future__ import annotations
@@ -9,56 +11,80 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stormkeep import context, schemas
+from stormkeep import context
 from stormkeep.functions import amounts, datetimes as dt
+from stormkeep.functions.sqltext import ident
 
 
-# -- single-purpose transforms ----------------------------------------------
-def event_timestamps(df: DataFrame) -> list:
-    return [dt.event_timestamp(F.col("BEGIN_DATE_TIME")).alias("BEGIN_TIMESTAMP"),
-            dt.event_timestamp(F.col("END_DATE_TIME")).alias("END_TIMESTAMP")]
+def _c(name: str) -> str:
+    return ident(name)
 
 
-def casualty_columns() -> list:
-    """DEATHS and INJURIES as direct plus indirect; a null part gives null."""
-    return [F.try_add(F.col("DEATHS_DIRECT"), F.col("DEATHS_INDIRECT")).alias("DEATHS"),
-            F.try_add(F.col("INJURIES_DIRECT"), F.col("INJURIES_INDIRECT")).alias("INJURIES")]
+def curated_details_exprs() -> dict[str, str]:
+    """Curated details columns as SQL over the details file columns: parsed
+    begin/end timestamps, summed casualties, decoded damage, 15 kept columns
+    (``CZ_NAME`` as ``LOCALITY``) and the calendar ``year`` of the begin time."""
+    begin = dt.event_timestamp_sql(_c("BEGIN_DATE_TIME"))
+    return {
+        "BEGIN_TIMESTAMP": begin,
+        "END_TIMESTAMP": dt.event_timestamp_sql(_c("END_DATE_TIME")),
+        "EPISODE_ID": _c("EPISODE_ID"),
+        "EVENT_ID": _c("EVENT_ID"),
+        "STATE": _c("STATE"),
+        "LOCALITY": _c("CZ_NAME"),
+        "EVENT_TYPE": _c("EVENT_TYPE"),
+        "DEATHS": "try_add(`DEATHS_DIRECT`, `DEATHS_INDIRECT`)",
+        "INJURIES": "try_add(`INJURIES_DIRECT`, `INJURIES_INDIRECT`)",
+        "DAMAGED_PROPERTY": amounts.decode_amount_sql(_c("DAMAGE_PROPERTY")),
+        "DAMAGED_CROPS": amounts.decode_amount_sql(_c("DAMAGE_CROPS")),
+        "BEGIN_LAT": _c("BEGIN_LAT"),
+        "BEGIN_LON": _c("BEGIN_LON"),
+        "END_LAT": _c("END_LAT"),
+        "END_LON": _c("END_LON"),
+        "year": f"year({begin})",
+    }
 
 
-def damage_columns() -> list:
-    return [amounts.decode_amount(F.col("DAMAGE_PROPERTY")).alias("DAMAGED_PROPERTY"),
-            amounts.decode_amount(F.col("DAMAGE_CROPS")).alias("DAMAGED_CROPS")]
+def select_exprs(df: DataFrame, exprs: dict[str, str]) -> DataFrame:
+    return df.select(*[F.expr(e).alias(n) for n, e in exprs.items()])
 
 
-def date_key_columns() -> list:
-    return [dt.date_key(F.col("BEGIN_YEARMONTH"), F.col("BEGIN_DAY")).alias("BEGIN_DATE"),
-            dt.date_key(F.col("END_YEARMONTH"), F.col("END_DAY")).alias("END_DATE")]
+def event_timestamp_exprs() -> dict[str, str]:
+    e = curated_details_exprs()
+    return {k: e[k] for k in ("BEGIN_TIMESTAMP", "END_TIMESTAMP")}
+
+
+def casualty_exprs() -> dict[str, str]:
+    e = curated_details_exprs()
+    return {k: e[k] for k in ("DEATHS", "INJURIES")}
+
+
+def damage_exprs() -> dict[str, str]:
+    e = curated_details_exprs()
+    return {k: e[k] for k in ("DAMAGED_PROPERTY", "DAMAGED_CROPS")}
+
+
+def date_key_exprs() -> dict[str, str]:
+    return {"BEGIN_DATE": dt.date_key_sql(_c("BEGIN_YEARMONTH"), _c("BEGIN_DAY")),
+            "END_DATE": dt.date_key_sql(_c("END_YEARMONTH"), _c("END_DAY"))}
 
 
 # -- curated details ----------------------------------------------------------
 def curate_details(loaded: DataFrame) -> DataFrame:
-    """Curated details: parsed begin/end timestamps, summed casualties,
-    decoded damage and the calendar ``year`` of the begin time, over 15 kept
-    columns (``CZ_NAME`` becomes ``LOCALITY``). Values pass unchanged."""
-    return loaded.select(
-        *event_timestamps(loaded),
-        "EPISODE_ID", "EVENT_ID", "STATE",
-        F.col("CZ_NAME").alias("LOCALITY"),
-        "EVENT_TYPE",
-        *casualty_columns(),
-        *damage_columns(),
-        "BEGIN_LAT", "BEGIN_LON", "END_LAT", "END_LON",
-    ).withColumn("year", F.year("BEGIN_TIMESTAMP"))
+    """Curated details from loaded rows (see :func:`curated_details_exprs`)."""
+    return select_exprs(loaded, curated_details_exprs())
+
+
+def compact_details_exprs() -> dict[str, str]:
+    kept = ["BEGIN_YEARMONTH", "BEGIN_DAY", "END_YEARMONTH", "END_DAY", "EPISODE_ID",
+            "EVENT_ID", "EVENT_TYPE", "STATE", "INJURIES_DIRECT", "INJURIES_INDIRECT",
+            "DEATHS_DIRECT", "DEATHS_INDIRECT", "BEGIN_LAT", "BEGIN_LON"]
+    return {**{c: _c(c) for c in kept}, **date_key_exprs()}
 
 
 def compact_details(loaded: DataFrame) -> DataFrame:
     """Narrow typed subset for fast loading: 14 columns plus text date keys."""
-    return loaded.select(
-        "BEGIN_YEARMONTH", "BEGIN_DAY", "END_YEARMONTH", "END_DAY", "EPISODE_ID",
-        "EVENT_ID", "EVENT_TYPE", "STATE", "INJURIES_DIRECT", "INJURIES_INDIRECT",
-        "DEATHS_DIRECT", "DEATHS_INDIRECT", "BEGIN_LAT", "BEGIN_LON",
-        *date_key_columns(),
-    )
+    return select_exprs(loaded, compact_details_exprs())
 
 
 # -- curated fatalities -------------------------------------------------------
@@ -85,21 +111,26 @@ def apply_corrections(fatalities: DataFrame, corrections: DataFrame) -> DataFram
     return joined.select(*out_cols, corrected.alias("corrected"))
 
 
+def curated_fatalities_exprs() -> dict[str, str]:
+    from stormkeep import schemas
+
+    ts = dt.fatality_timestamp_sql(_c("FATALITY_DATE"))
+    return {"FATALITY_TIMESTAMP": ts,
+            **{n: _c(n) for n, _ in schemas.FATALITIES_COLUMNS},
+            "year": f"year({ts})"}
+
+
 def curate_fatalities(loaded: DataFrame, corrections: DataFrame) -> DataFrame:
     """Curated fatalities: the corrected date parsed into
     ``FATALITY_TIMESTAMP``, the 11 source columns (corrected date text), and
     the calendar ``year`` of the timestamp."""
-    fixed = apply_corrections(loaded, corrections)
-    cols = [n for n, _ in schemas.FATALITIES_COLUMNS]
-    return fixed.select(
-        dt.fatality_timestamp(F.col("FATALITY_DATE")).alias("FATALITY_TIMESTAMP"), *cols,
-    ).withColumn("year", F.year("FATALITY_TIMESTAMP"))
+    return select_exprs(apply_corrections(loaded, corrections), curated_fatalities_exprs())
 
 
 def compact_fatalities(loaded: DataFrame) -> DataFrame:
     """Seven columns with the fatality date as a date (no corrections)."""
     return loaded.select(
-        dt.fatality_day(F.col("FATALITY_DATE")).alias("FATALITY_DATE"),
+        dt.fatality_day("FATALITY_DATE").alias("FATALITY_DATE"),
         "FATALITY_ID", "EVENT_ID", "FATALITY_TYPE", "FATALITY_AGE", "FATALITY_SEX",
         "FATALITY_LOCATION",
     )

@@ -4,9 +4,8 @@ Within one release file, exact repeated rows are kept once; rows with a null
 key part, and every copy of a key that occurs with differing values, are left
 out (quarantined). The check is one aggregation keyed by (file, key):
 
-* each row carries two independent hashes of all its values (plus a bitmask
-  of its null positions, so values moved between null columns cannot
-  collide); a key is consistent when both hashes agree across its copies;
+* each row carries a 64-bit hash of all its values and of its null
+  positions; a key is consistent when the hash agrees across its copies;
 * the aggregation is partial (map-side), so a key repeated millions of times
   collapses inside each task before the shuffle and no group is ever
   collected into one task;
@@ -24,23 +23,29 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stormkeep import schemas
+from stormkeep.functions.sqltext import ident
 from stormkeep.sources.lake import file_name_of, release_year
 
 
-def _normalised(name: str, dtype: T.DataType) -> Column:
-    c = F.col(name)
+def _value_sql(name: str, dtype: T.DataType) -> str:
     if isinstance(dtype, (T.DoubleType, T.FloatType)):
-        return c + F.lit(0.0)  # -0.0 and 0.0 are the same value
-    return c
+        return f"{ident(name)} + 0.0"  # -0.0 and 0.0 are the same value
+    return ident(name)
 
 
-def row_fingerprints(df: DataFrame, columns: list[str]) -> tuple[Column, Column]:
-    """Two independent hashes of the values of ``columns`` (null-aware)."""
-    mask = F.expr(" + ".join(
-        f"IF(`{c}` IS NULL, {1 << i}L, 0L)" for i, c in enumerate(columns)))
+def row_fingerprint(df: DataFrame, columns: list[str]) -> Column:
+    """A 64-bit hash of the values of ``columns`` and of their null positions.
+
+    Spark's hash skips null inputs, so a bitmask of the null positions is
+    hashed first: a value moved from one null column to another still changes
+    the fingerprint. Fingerprints are only compared between copies of the
+    same key in the same file, so two differing copies collide with
+    probability about 2^-64.
+    """
     types = {f.name: f.dataType for f in df.schema.fields}
-    values = [_normalised(c, types[c]) for c in columns]
-    return F.xxhash64(mask, *values), F.hash(mask, *values)
+    mask = " + ".join(f"IF({ident(c)} IS NULL, {1 << i}L, 0L)" for i, c in enumerate(columns))
+    values = ", ".join(_value_sql(c, types[c]) for c in columns)
+    return F.expr(f"xxhash64({mask}, {values})")
 
 
 def key_not_null(keys: list[str]) -> Column:
@@ -60,19 +65,29 @@ class ReleaseRows:
         self.file_columns = [f.name for f in schemas.ROWS_SCHEMAS[table_name].fields][1:]
 
     # -- key audit ---------------------------------------------------------
-    def key_groups(self, keep: list[str] | None = None) -> DataFrame:
+    def key_groups(self, keep: list[str] | dict[str, str] | None = None) -> DataFrame:
         """One row per (source_file, key) with non-null key parts:
         ``_copies`` (rows), ``_consistent`` (all copies identical) and the
-        ``keep`` columns taken from any copy."""
-        keep = [c for c in (keep or []) if c not in self.keys]
-        fp1, fp2 = row_fingerprints(self.rows, self.file_columns)
-        carried = ["source_file", *self.keys, *keep]
+        ``keep`` values taken from any copy.
+
+        ``keep`` lists file columns, or maps output names to SQL expressions
+        over the file columns. Expressions are evaluated before the
+        aggregation, which is exact because every copy of a consistent key is
+        identical; fixed-width results keep the aggregation hash-based.
+        """
+        if keep is None:
+            keep = {}
+        elif not isinstance(keep, dict):
+            keep = {c: ident(c) for c in keep}
+        keep = {n: e for n, e in keep.items() if n not in self.keys}
+        fp = row_fingerprint(self.rows, self.file_columns)
         keyed = self.rows.where(key_not_null(self.keys)).select(
-            *carried, fp1.alias("_fp1"), fp2.alias("_fp2"))
+            "source_file", *self.keys, fp.alias("_fp"),
+            *[F.col(n) if e == ident(n) else F.expr(e).alias(n) for n, e in keep.items()])
         return keyed.groupBy("source_file", *self.keys).agg(
             F.count(F.lit(1)).alias("_copies"),
-            ((F.min("_fp1") == F.max("_fp1")) & (F.min("_fp2") == F.max("_fp2"))).alias("_consistent"),
-            *[F.first(c).alias(c) for c in keep],
+            (F.min("_fp") == F.max("_fp")).alias("_consistent"),
+            *[F.expr(f"first({ident(n)})").alias(n) for n in keep],
         )
 
     def loaded(self, columns: list[str] | None = None) -> DataFrame:
@@ -80,10 +95,15 @@ class ReleaseRows:
         and the key plus ``columns`` (default: all), in file column order."""
         wanted = set(self.file_columns if columns is None else columns) | set(self.keys)
         ordered = [c for c in self.file_columns if c in wanted]
-        groups = self.key_groups(keep=ordered)
+        return self.validated({c: ident(c) for c in ordered}, order=ordered)
+
+    def validated(self, exprs: dict[str, str], order: list[str] | None = None) -> DataFrame:
+        """Validated rows as ``data_year``, ``source_file`` and the named SQL
+        expressions over the file columns (keys included by name)."""
+        groups = self.key_groups(keep=exprs)
         data_year = release_year(file_name_of(F.col("source_file")))
-        return groups.where("_consistent").select(
-            data_year.alias("data_year"), "source_file", *ordered)
+        names = order or list(exprs)
+        return groups.where("_consistent").select(data_year.alias("data_year"), "source_file", *names)
 
     def bad_keys(self) -> DataFrame:
         """(source_file, key) pairs whose copies differ."""

@@ -58,8 +58,15 @@ class CurrentData:
     def loaded(self, table_name: str, columns: list[str] | None = None) -> DataFrame:
         return self.release_rows(table_name).loaded(columns)
 
+    def validated(self, table_name: str, exprs: dict[str, str]) -> DataFrame:
+        """Validated rows of the current releases as ``data_year``,
+        ``source_file`` and SQL expressions over the file columns, evaluated
+        before the validation so only their values are carried."""
+        return self.release_rows(table_name).validated(exprs)
+
     def curated_details(self) -> DataFrame:
-        return curation.curate_details(self.loaded("details"))
+        exprs = curation.curated_details_exprs()
+        return self.validated("details", exprs).select(*exprs)
 
     def curated_fatalities(self) -> DataFrame:
         return curation.curate_fatalities(self.loaded("fatalities"), self.tables.corrections)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from stormkeep import schemas
 from stormkeep.functions import datetimes as dt
+from stormkeep.functions.sqltext import ident
 from stormkeep.functions.text import as_text
 from stormkeep.operators import analytics as an, curation
 from stormkeep.operators import releases as rel
@@ -59,7 +60,7 @@ def _read_raw(spark: SparkSession, data_dir: str, table_name: str) -> DataFrame:
     rows = cd.release_rows(table_name, files).rows
     return rows.select(
         lake.file_name_of(F.col("source_file")).alias("file_name"),
-        *[as_text(F.col(f.name), f.dataType).alias(f.name)
+        *[as_text(f.name, f.dataType).alias(f.name)
           for f in schemas.ROWS_SCHEMAS[table_name].fields if f.name != "source_file"],
     )
 
@@ -135,54 +136,55 @@ def damage_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # -- cleaning -------------------------------------------------------------------
+# Per-row cleaning jobs evaluate their expressions before the key validation
+# (``CurrentData.validated``), so only the cleaned values are carried.
+def _clean(spark: SparkSession, data_dir: str, table: str, exprs: dict[str, str]) -> DataFrame:
+    keys = schemas.KEYS[table]
+    out = CurrentData(spark, data_dir).validated(table, {**{k: ident(k) for k in keys}, **exprs})
+    return out.select("data_year", *keys, *exprs)
+
+
 def parse_event_times(spark: SparkSession, data_dir: str) -> DataFrame:
-    d = CurrentData(spark, data_dir).loaded("details")
-    return d.select("data_year", "EVENT_ID", *curation.event_timestamps(d))
+    return _clean(spark, data_dir, "details", curation.event_timestamp_exprs())
 
 
 def expand_years(spark: SparkSession, data_dir: str) -> DataFrame:
-    d = CurrentData(spark, data_dir).loaded("details")
-    return d.select("data_year", "EVENT_ID",
-                    dt.datetime_text_year(F.col("BEGIN_DATE_TIME")).alias("begin_year"),
-                    dt.datetime_text_year(F.col("END_DATE_TIME")).alias("end_year"))
+    return _clean(spark, data_dir, "details", {
+        "begin_year": dt.datetime_text_year_sql(ident("BEGIN_DATE_TIME")),
+        "end_year": dt.datetime_text_year_sql(ident("END_DATE_TIME"))})
 
 
 def normalize_months(spark: SparkSession, data_dir: str) -> DataFrame:
-    d = CurrentData(spark, data_dir).loaded("details")
-    return d.select("data_year", "EVENT_ID",
-                    dt.month_number(F.col("MONTH_NAME")).alias("month_num"),
-                    dt.month_number(F.substring("BEGIN_DATE_TIME", 4, 3)).alias("begin_month_num"))
+    return _clean(spark, data_dir, "details", {
+        "month_num": dt.month_number_sql(ident("MONTH_NAME")),
+        "begin_month_num": dt.month_number_sql("substring(`BEGIN_DATE_TIME`, 4, 3)")})
 
 
 def decode_damage(spark: SparkSession, data_dir: str) -> DataFrame:
-    d = CurrentData(spark, data_dir).loaded("details")
-    return d.select("data_year", "EVENT_ID", *curation.damage_columns())
+    return _clean(spark, data_dir, "details", curation.damage_exprs())
 
 
 def casualty_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    d = CurrentData(spark, data_dir).loaded("details")
-    return d.select("data_year", "EVENT_ID", *curation.casualty_columns())
+    return _clean(spark, data_dir, "details", curation.casualty_exprs())
 
 
 def parse_fatality_times(spark: SparkSession, data_dir: str) -> DataFrame:
-    f = CurrentData(spark, data_dir).loaded("fatalities")
-    return f.select("data_year", "FATALITY_ID", "EVENT_ID",
-                    dt.fatality_timestamp(F.col("FATALITY_DATE")).alias("FATALITY_TIMESTAMP"))
+    return _clean(spark, data_dir, "fatalities", {
+        "FATALITY_TIMESTAMP": dt.fatality_timestamp_sql(ident("FATALITY_DATE"))})
 
 
 def date_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    d = CurrentData(spark, data_dir).loaded("details")
-    return d.select("data_year", "EVENT_ID", *curation.date_key_columns())
+    return _clean(spark, data_dir, "details", curation.date_key_exprs())
 
 
 def fatality_dates(spark: SparkSession, data_dir: str) -> DataFrame:
-    f = CurrentData(spark, data_dir).loaded("fatalities")
-    return f.select("data_year", "FATALITY_ID", "EVENT_ID",
-                    dt.fatality_day(F.col("FATALITY_DATE")).alias("FATALITY_DAY"))
+    return _clean(spark, data_dir, "fatalities", {
+        "FATALITY_DAY": dt.fatality_day_sql(ident("FATALITY_DATE"))})
 
 
 def year_sources(spark: SparkSession, data_dir: str) -> DataFrame:
-    return an.year_sources(CurrentData(spark, data_dir).loaded("details"))
+    out = _clean(spark, data_dir, "details", an.year_source_exprs())
+    return an.with_year_agreement(out)
 
 
 def curate_details(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -200,7 +202,8 @@ def curate_fatalities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def compact_details(spark: SparkSession, data_dir: str) -> DataFrame:
-    return curation.compact_details(CurrentData(spark, data_dir).loaded("details"))
+    exprs = curation.compact_details_exprs()
+    return CurrentData(spark, data_dir).validated("details", exprs).select(*exprs)
 
 
 def compact_fatalities(spark: SparkSession, data_dir: str) -> DataFrame:

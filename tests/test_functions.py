@@ -14,7 +14,7 @@ from stormkeep.functions.sql import register_functions
 
 def one_col(spark, values, fn, dtype="string"):
     df = spark.createDataFrame([(v,) for v in values], f"v {dtype}")
-    return [r[0] for r in df.select(fn(F.col("v"))).collect()]
+    return [r[0] for r in df.select(fn("v")).collect()]
 
 
 def test_event_timestamps_both_centuries_and_bad_text(spark):
@@ -93,7 +93,7 @@ def test_date_keys(spark):
     df = spark.createDataFrame(
         [("199903", "7"), ("199903", "17"), ("199903", None), (None, "7"), ("199903", "123")],
         "ym string, d string")
-    got = [r[0] for r in df.select(datetimes.date_key(F.col("ym"), F.col("d"))).collect()]
+    got = [r[0] for r in df.select(datetimes.date_key("ym", "d")).collect()]
     assert got == ["19990307", "19990317", None, None, "199903123"]
 
 
@@ -113,6 +113,6 @@ def test_plain_double_text(spark):
 
 
 def test_decimal_type_of_amounts(spark):
-    df = spark.createDataFrame([("1K",)], "v string").select(amounts.decode_amount(F.col("v")).alias("x"))
+    df = spark.createDataFrame([("1K",)], "v string").select(amounts.decode_amount("v").alias("x"))
     assert df.schema["x"].dataType.simpleString() == "decimal(18,2)"
     assert df.first()[0] == Decimal("1000.00")
