@@ -614,3 +614,17 @@ def apply_landing(spark: SparkSession, data_dir: str) -> DataFrame:
 
     store, cd = _seeded(spark, data_dir, "landing")
     return loads.apply_landing(store, cd)
+
+
+def quarantine_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every row of the current releases left out by validation, each copy on
+    its own: table, data year, file, reason ('null_key' or 'duplicate_key')
+    and the key values."""
+    cd = CurrentData(spark, data_dir)
+    parts = []
+    for table in schemas.LOADED_TABLES:
+        q = cd.release_rows(table).quarantine()
+        fid = F.col("FATALITY_ID") if table == "fatalities" else F.lit(None).cast("bigint")
+        parts.append(q.select("table_name", "data_year", "source_file", "reason",
+                              "EVENT_ID", fid.alias("FATALITY_ID")))
+    return parts[0].unionByName(parts[1])

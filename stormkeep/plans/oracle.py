@@ -413,6 +413,24 @@ t AS (
 SELECT table_name, file_rows, stored_rows, quarantined_rows,
        file_rows - stored_rows - quarantined_rows AS repeat_rows, true AS balanced FROM t""")
 
+QUARANTINE_REPORT_SQL = _with(LOADED_CTES, """,
+d_bad AS (SELECT source_file, EVENT_ID FROM d_distinct GROUP BY ALL HAVING count(*) > 1),
+f_bad AS (SELECT source_file, FATALITY_ID, EVENT_ID FROM f_distinct GROUP BY ALL HAVING count(*) > 1)
+SELECT 'details' AS table_name,
+       CAST(regexp_extract(source_file, '_d([0-9]{4})_c[0-9]{8}\\.csv\\.gz$', 1) AS INTEGER) AS data_year,
+       source_file, CASE WHEN EVENT_ID IS NULL THEN 'null_key' ELSE 'duplicate_key' END AS reason,
+       EVENT_ID, CAST(NULL AS BIGINT) AS FATALITY_ID
+FROM d_scope s
+WHERE EVENT_ID IS NULL OR (source_file, EVENT_ID) IN (SELECT * FROM d_bad)
+UNION ALL
+SELECT 'fatalities',
+       CAST(regexp_extract(source_file, '_d([0-9]{4})_c[0-9]{8}\\.csv\\.gz$', 1) AS INTEGER),
+       source_file, CASE WHEN FATALITY_ID IS NULL OR EVENT_ID IS NULL THEN 'null_key' ELSE 'duplicate_key' END,
+       EVENT_ID, FATALITY_ID
+FROM f_scope s
+WHERE FATALITY_ID IS NULL OR EVENT_ID IS NULL
+   OR (source_file, FATALITY_ID, EVENT_ID) IN (SELECT * FROM f_bad)""")
+
 
 def oracle_queries() -> dict[str, str]:
     """Query name -> DuckDB SQL, for the jobs the SQL can state exactly."""
@@ -472,4 +490,5 @@ def oracle_queries() -> dict[str, str]:
         "count_snapshot": COUNT_SNAPSHOT_SQL,
         "load_summary": LOAD_SUMMARY_SQL,
         "reconcile_counts": RECONCILE_COUNTS_SQL,
+        "quarantine_report": QUARANTINE_REPORT_SQL,
     }
