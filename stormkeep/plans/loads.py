@@ -35,18 +35,17 @@ def _accepted_manifest(files: DataFrame, origin: str) -> DataFrame:
         "file_name", "table_name", "data_year", "created", F.lit(origin).alias("origin"))
 
 
-def stage(store: Store, current: CurrentData, run_id: str, table: str, files: DataFrame) -> DataFrame:
-    """Validate the rows of ``files`` and stage them; returns the staged rows.
-
-    Quarantined rows of those files are written to the store's quarantine,
-    replacing the quarantine of the same years.
-    """
+def stage(store: Store, current: CurrentData, run_id: str, table: str,
+          files: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Validate the rows of ``files`` and stage them, with their quarantine,
+    in the run's staging folder; returns both as read back from there."""
     rows = current.release_rows(table, files)
     path = store.staging_path(run_id, table)
     rows.loaded().write.mode("overwrite").partitionBy("data_year").parquet(path)
-    years = [r[0] for r in files.select("data_year").distinct().collect()]
-    store.write_quarantine(table, rows.quarantine(), years)
-    return store.spark.read.schema(schemas.STORED_SCHEMAS[table]).parquet(path)
+    rows.quarantine().write.mode("overwrite").partitionBy("data_year").parquet(path + "_quarantine")
+    staged = store.spark.read.schema(schemas.STORED_SCHEMAS[table]).parquet(path)
+    quarantined = store.spark.read.schema(schemas.QUARANTINE_SCHEMAS[table]).parquet(path + "_quarantine")
+    return staged, quarantined
 
 
 def _table_counts(store: Store) -> DataFrame:
@@ -172,7 +171,8 @@ def apply_plan(store: Store, current: CurrentData, plan_rows: list,
     manifest = store.manifest()
     changes: dict[str, TableChange] = {}
     for table in TABLES:
-        change = changes[table] = TableChange(table, store.count(table))
+        per_year = store.year_counts(table)
+        change = changes[table] = TableChange(table, sum(per_year.values()))
         todo = [r for r in plan_rows if r["table_name"] == table and r["action"] in actions]
         if not todo:
             continue
@@ -181,14 +181,13 @@ def apply_plan(store: Store, current: CurrentData, plan_rows: list,
         files = current.selected.where(
             (F.col("zone") == LANDING_ZONE) & (F.col("table_name") == table)
             & F.col("file_name").isin(names) & F.col("data_year").isin(years))
-        staged = stage(store, current, run_id, table, files)
+        staged, quarantined = stage(store, current, run_id, table, files)
         staged_counts = {r[0]: r[1] for r in staged.groupBy("data_year").count().collect()}
-        removed = store.read(table).where(F.col("data_year").isin(years)).count()
-        change.post_delete = change.pre - removed
-        store.write_snapshot(run_id, f"PostDelete_{table}", store.read(table).where(
-            ~F.col("data_year").isin(years)).agg(F.count(F.lit(1)).alias("rows")).withColumn(
-            "table_name", F.lit(table)))
+        change.post_delete = change.pre - sum(per_year.get(y, 0) for y in years)
+        store.write_snapshot(run_id, f"PostDelete_{table}", store.spark.createDataFrame(
+            [(table, change.post_delete)], "table_name string, rows bigint"))
         store.replace_years(table, staged, years)
+        store.replace_quarantine_years(table, quarantined, years)
         change.post = store.count(table)
         for r in todo:
             change.applied[r["data_year"]] = (r["file_name"], int(staged_counts.get(r["data_year"], 0)))

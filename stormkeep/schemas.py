@@ -87,6 +87,12 @@ STORED_SCHEMAS = {
     for t, cols in (("details", DETAILS_COLUMNS), ("fatalities", FATALITIES_COLUMNS))
 }
 
+# Rows left out by validation: where they came from, why, and their values.
+QUARANTINE_SCHEMAS = {
+    t: struct_of([("table_name", S), ("data_year", I), SOURCE_FILE, ("reason", S)] + cols)
+    for t, cols in (("details", DETAILS_COLUMNS), ("fatalities", FATALITIES_COLUMNS))
+}
+
 LAKE_FILES_SCHEMA = struct_of([("path", S), ("length", L), ("modified", T.TimestampType())])
 INDEX_PAGES_SCHEMA = struct_of(
     [("page_id", L), ("url", S), ("fetched_at", T.TimestampType()), ("html", S)]

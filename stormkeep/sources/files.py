@@ -15,7 +15,10 @@ from pyspark.sql import types as T
 
 from stormkeep import schemas
 
-CSV_OPTIONS = {"header": "true", "escape": '"', "multiLine": "true", "mode": "PERMISSIVE"}
+# Values are kept exactly: Spark's CSV writer trims surrounding blanks unless
+# told not to, and 'Hail' and 'Hail ' are different event types.
+KEEP_BLANKS = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+CSV_OPTIONS = {"header": "true", "escape": '"', "multiLine": "true", "mode": "PERMISSIVE", **KEEP_BLANKS}
 
 
 def _with_source(df: DataFrame) -> DataFrame:
@@ -47,15 +50,15 @@ def read_raw_csv(spark: SparkSession, paths: list[str], table: str) -> DataFrame
 def write_release_csv(df: DataFrame, path: str, compression: str = "gzip") -> None:
     """Write rows in release-file form (header, quoted text)."""
     (df.write.mode("overwrite").option("compression", compression)
-     .options(header="true", escape='"', quoteAll="false").csv(path))
+     .options(header="true", escape='"', quoteAll="false", **KEEP_BLANKS).csv(path))
 
 
 def export_csv(df: DataFrame, path: str) -> None:
     """Write a small result (a report, a yearly series) as one CSV file with
     a header line. Only for results whose size is bounded by their grouping
     (years, states), never for row-level tables."""
-    df.coalesce(1).write.mode("overwrite").options(header="true", escape='"').csv(path)
+    df.coalesce(1).write.mode("overwrite").options(header="true", escape='"', **KEEP_BLANKS).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema) -> DataFrame:
-    return spark.read.schema(schema).options(header="true", escape='"').csv(path)
+    return spark.read.schema(schema).options(header="true", escape='"', **KEEP_BLANKS).csv(path)

@@ -7,7 +7,7 @@ row per anchor, so any number of pages is processed in parallel.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stormkeep import schemas
@@ -44,11 +44,8 @@ def publisher_releases(pages: DataFrame) -> DataFrame:
     """The current release list: the distinct release hrefs of the most recent
     fetch (larger page_id on a tie) among pages holding release links."""
     links = release_links(pages)
-    w = Window.orderBy(F.col("fetched_at").desc(), F.col("page_id").desc())
-    latest = (
-        links.select("page_id", "fetched_at").distinct()
-        .withColumn("_rn", F.row_number().over(w)).where("_rn = 1").select("page_id")
-    )
+    latest = links.agg(F.max(F.struct("fetched_at", "page_id")).alias("_latest")).select(
+        F.col("_latest.page_id").alias("page_id"))
     return (
         links.join(latest, "page_id", "left_semi")
         .select(F.col("href").alias("file_name"), "link", "table_name", "data_year", "created", "fetched_at")

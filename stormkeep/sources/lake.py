@@ -125,16 +125,19 @@ def releases(lake_files: DataFrame, start_year: int = 1950,
 def scan_lake(spark: SparkSession, root: str) -> DataFrame:
     """List a lake on a file system as a ``lake_files``-shaped table.
 
-    Reads only file metadata (``binaryFile`` source, contents pruned), two
-    folder levels below ``root``; paths come back relative to ``root``.
+    Reads only file metadata (``binaryFile`` source, contents pruned) from
+    the folders two levels below ``root``; paths come back relative to
+    ``root``, and :func:`list_lake` keeps those exactly three levels deep.
     Zero-byte files are not reported by the ``binaryFile`` source.
     """
-    base = root.rstrip("/")
+    jvm = spark.sparkContext._jvm
+    base_path = jvm.org.apache.hadoop.fs.Path(root)
+    fs = base_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    base = fs.makeQualified(base_path).toString().rstrip("/") + "/"
     found = (
         spark.read.format("binaryFile")
-        .option("recursiveFileLookup", "false")
-        .load(f"{base}/*/*/*")
+        .load(f"{root.rstrip('/')}/*/*/*")
         .select("path", "length", F.col("modificationTime").alias("modified"))
     )
-    rel = F.regexp_extract(F.col("path"), r"([^/]+/[^/]+/[^/]+)$", 1)
-    return found.select(rel.alias("path"), "length", "modified")
+    rel = F.when(F.col("path").startswith(base), F.expr(f"substring(path, {len(base) + 1})"))
+    return found.select(rel.alias("path"), "length", "modified").where(F.col("path").isNotNull())
