@@ -129,6 +129,7 @@ def promote_revisions(selected: DataFrame) -> DataFrame:
     kept = (
         zone_releases(selected, ACCEPTED_ZONE)
         .join(plan.select("table_name", "data_year"), ["table_name", "data_year"], "left_anti")
+        .dropDuplicates(["table_name", "file_name"])
         .select("file_name", "table_name", "data_year", "created", F.lit("kept").alias("origin"))
     )
     promoted = plan.select(
@@ -147,6 +148,7 @@ def promote_new(selected: DataFrame) -> DataFrame:
     kept = (
         zone_releases(selected, ACCEPTED_ZONE)
         .join(landing.select("table_name", "file_name"), ["table_name", "file_name"], "left_anti")
+        .dropDuplicates(["table_name", "file_name"])
         .withColumn("origin", F.lit("kept"))
     )
     promoted = landing.dropDuplicates(["table_name", "file_name"]).withColumn("origin", F.lit("promoted"))

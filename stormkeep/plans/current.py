@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stormkeep import context
+from stormkeep.schemas import LOADED_TABLES
 from stormkeep.operators import curation, releases as rel
 from stormkeep.operators.validation import ReleaseRows
 from stormkeep.sources import lake
@@ -44,15 +45,32 @@ class CurrentData:
     def current(self, table_name: str) -> DataFrame:
         return rel.current_releases(self.selected.where(F.col("table_name") == table_name))
 
+    @cached_property
+    def current_paths(self) -> dict[str, list[str]] | None:
+        """Paths of the current releases of both tables, from one bounded
+        collect of the manifest (one row per table and data year); ``None``
+        when there are more than ``context.SMALL_SIDE_ROWS``."""
+        both = rel.current_releases(self.selected).select("table_name", "path")
+        rows = both.limit(context.SMALL_SIDE_ROWS + 1).collect()
+        if len(rows) > context.SMALL_SIDE_ROWS:
+            return None
+        out: dict[str, list[str]] = {t: [] for t in LOADED_TABLES}
+        for r in rows:
+            out[r.table_name].append(r.path)
+        return out
+
     def release_rows(self, table_name: str, files: DataFrame | None = None) -> ReleaseRows:
         """Rows of ``files`` (a frame with ``path``; default: the current
-        releases of the table), read with the declared schema."""
+        releases of the table), read with the declared schema.
+
+        The file set reaches the Parquet scan as an ``IN`` filter when it is
+        small, and is semi-joined otherwise."""
+        source = self.tables.release_rows(table_name)
+        if files is None and self.current_paths is not None:
+            return ReleaseRows(source.where(F.col("source_file").isin(self.current_paths[table_name])),
+                               table_name)
         files = self.current(table_name) if files is None else files
-        rows = context.restrict_to(
-            self.tables.release_rows(table_name),
-            files.select(F.col("path").alias("source_file")),
-            "source_file",
-        )
+        rows = context.restrict_to(source, files.select(F.col("path").alias("source_file")), "source_file")
         return ReleaseRows(rows, table_name)
 
     def loaded(self, table_name: str, columns: list[str] | None = None) -> DataFrame:

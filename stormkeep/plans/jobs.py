@@ -286,12 +286,22 @@ def refresh_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     return rel.refresh_plan(CurrentData(spark, data_dir).selected)
 
 
+def _as_new_manifest(spark: SparkSession, manifest: DataFrame, label: str) -> DataFrame:
+    """Write ``manifest`` as the next version of a store's manifest and read it back."""
+    store = _store(spark, label)
+    version = store.write_manifest(manifest)
+    return spark.read.parquet(f"{store.manifest_root()}/version={version}").select(
+        "path", "file_name", "table_name", "data_year", "created", "origin")
+
+
 def promote_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rel.promote_revisions(CurrentData(spark, data_dir).selected)
+    """Next accepted manifest after revisions, written as a new version."""
+    return _as_new_manifest(spark, rel.promote_revisions(CurrentData(spark, data_dir).selected), "promote-revisions")
 
 
 def promote_new(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rel.promote_new(CurrentData(spark, data_dir).selected)
+    """Next accepted manifest when every landed file is accepted, written as a new version."""
+    return _as_new_manifest(spark, rel.promote_new(CurrentData(spark, data_dir).selected), "promote-new")
 
 
 def year_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -197,7 +197,8 @@ LEFT JOIN selected s ON s.zone = 'allfiles' AND s.table_name = t.table_name AND
 GROUP BY ALL""")
 
 PROMOTE_NEW_SQL = _with(MANIFEST_CTES, """
-SELECT 'allfiles/' || table_name || '/' || file_name AS path, file_name, table_name, data_year, created, 'kept' AS origin
+SELECT DISTINCT 'allfiles/' || table_name || '/' || file_name AS path, file_name, table_name, data_year, created,
+       'kept' AS origin
 FROM selected a WHERE zone = 'allfiles'
   AND NOT EXISTS (SELECT 1 FROM selected l WHERE l.zone = 'newfiles'
                   AND l.table_name = a.table_name AND l.file_name = a.file_name)
@@ -213,8 +214,8 @@ newest AS (
   QUALIFY row_number() OVER (PARTITION BY table_name, data_year ORDER BY created DESC, file_name) = 1
 ),
 revised AS (SELECT n.* FROM newest n JOIN held h USING (table_name, data_year) WHERE n.created > h.held_created)
-SELECT 'allfiles/' || a.table_name || '/' || a.file_name AS path, a.file_name, a.table_name, a.data_year, a.created,
-       'kept' AS origin
+SELECT DISTINCT 'allfiles/' || a.table_name || '/' || a.file_name AS path, a.file_name, a.table_name, a.data_year,
+       a.created, 'kept' AS origin
 FROM selected a WHERE a.zone = 'allfiles'
   AND NOT EXISTS (SELECT 1 FROM revised r WHERE r.table_name = a.table_name AND r.data_year = a.data_year)
 UNION ALL

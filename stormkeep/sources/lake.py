@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stormkeep import schemas
+from stormkeep.functions.sqltext import quote_literal
 
 ACCEPTED_ZONE = "allfiles"
 LANDING_ZONE = "newfiles"
@@ -57,25 +58,11 @@ def list_lake(lake_files: DataFrame) -> DataFrame:
     Paths with more or fewer than three non-empty segments are not listed;
     every name and size is, empty files included.
     """
-    parts = F.split(F.col("path"), "/")
-    return (
-        lake_files
-        .withColumn("_parts", parts)
-        .where(
-            (F.size("_parts") == 3)
-            & (F.length(F.col("_parts")[0]) > 0)
-            & (F.length(F.col("_parts")[1]) > 0)
-            & (F.length(F.col("_parts")[2]) > 0)
-        )
-        .select(
-            "path",
-            F.col("_parts")[0].alias("zone"),
-            F.col("_parts")[1].alias("folder"),
-            F.col("_parts")[2].alias("file_name"),
-            "length",
-            "modified",
-        )
-    )
+    seg = "split(path, '/')"
+    return lake_files.where(
+        f"size({seg}) = 3 AND length({seg}[0]) > 0 AND length({seg}[1]) > 0 AND length({seg}[2]) > 0"
+    ).selectExpr("path", f"{seg}[0] AS zone", f"{seg}[1] AS folder", f"{seg}[2] AS file_name",
+                 "length", "modified")
 
 
 def build_manifest(listing: DataFrame) -> DataFrame:
@@ -84,17 +71,17 @@ def build_manifest(listing: DataFrame) -> DataFrame:
     ``listing`` is the output of :func:`list_lake`. Names that are not
     releases keep null fields and ``is_release`` false.
     """
-    name = F.col("file_name")
-    created = release_created(name)
-    is_release = release_table(name).isNotNull() & created.isNotNull()
-    return listing.select(
-        "zone",
-        "path",
-        "file_name",
-        F.when(is_release, release_table(name)).alias("table_name"),
-        F.when(is_release, release_year(name)).alias("data_year"),
-        F.when(is_release, created).alias("created"),
-        is_release.alias("is_release"),
+    pat = quote_literal(RELEASE_NAME_PATTERN)
+    table = f"nullif(regexp_extract(file_name, {pat}, 1), '')"
+    digits = f"regexp_extract(file_name, {pat}, 3)"
+    created = f"CASE WHEN {digits} <> '' THEN try_to_date({digits}, 'yyyyMMdd') END"
+    is_release = f"({table} IS NOT NULL AND {created} IS NOT NULL)"
+    return listing.selectExpr(
+        "zone", "path", "file_name",
+        f"CASE WHEN {is_release} THEN {table} END AS table_name",
+        f"CASE WHEN {is_release} THEN try_cast(regexp_extract(file_name, {pat}, 2) AS INT) END AS data_year",
+        f"CASE WHEN {is_release} THEN {created} END AS created",
+        f"{is_release} AS is_release",
     )
 
 
