@@ -22,11 +22,16 @@ from stormkeep.sources.tables import SourceTables
 
 
 class CurrentData:
-    """Lazily built DataFrames of the current releases under ``data_dir``."""
+    """Lazily built DataFrames of the current releases of a lake.
 
-    def __init__(self, spark: SparkSession, data_dir: str, start_year: int = 1950):
+    ``source`` is a data folder of input tables (``SourceTables``) or any
+    object with the same reading surface, such as a ``LakeFolder`` of
+    published release files.
+    """
+
+    def __init__(self, spark: SparkSession, source, start_year: int = 1950):
         self.spark = spark
-        self.tables = SourceTables(spark, data_dir)
+        self.tables = SourceTables(spark, source) if isinstance(source, str) else source
         self.start_year = start_year
 
     @cached_property
@@ -65,12 +70,15 @@ class CurrentData:
 
         The file set reaches the Parquet scan as an ``IN`` filter when it is
         small, and is semi-joined otherwise."""
-        source = self.tables.release_rows(table_name)
         if files is None and self.current_paths is not None:
-            return ReleaseRows(source.where(F.col("source_file").isin(self.current_paths[table_name])),
+            return ReleaseRows(self.tables.rows_of_files(table_name, self.current_paths[table_name]),
                                table_name)
         files = self.current(table_name) if files is None else files
-        rows = context.restrict_to(source, files.select(F.col("path").alias("source_file")), "source_file")
+        paths = context.small_values(files, "path")
+        if paths is not None:
+            return ReleaseRows(self.tables.rows_of_files(table_name, paths), table_name)
+        rows = self.tables.release_rows(table_name).join(
+            files.select(F.col("path").alias("source_file")).distinct(), "source_file", "left_semi")
         return ReleaseRows(rows, table_name)
 
     def loaded(self, table_name: str, columns: list[str] | None = None) -> DataFrame:

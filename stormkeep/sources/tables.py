@@ -13,6 +13,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stormkeep import schemas
 
@@ -47,6 +48,11 @@ class SourceTables:
         """Rows of every release file of ``details`` or ``fatalities``."""
         return self.table(ROWS_TABLE[table_name])
 
+    def rows_of_files(self, table_name: str, paths: list[str]) -> DataFrame:
+        """Rows of the given release files; the list reaches the Parquet scan
+        as a pushed-down ``IN`` filter."""
+        return self.release_rows(table_name).where(F.col("source_file").isin(paths))
+
     @property
     def details(self) -> DataFrame:
         return self.table("storm_details")

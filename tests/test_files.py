@@ -76,3 +76,42 @@ def test_scan_lake_lists_two_levels_below_root(spark, tmp_path):
     assert paths == sorted([b.D2000_OLD, b.D2000_NEW])
     manifest = lake.build_manifest(listing)
     assert {r.data_year for r in manifest.collect()} == {2000}
+
+
+def _write_lake_folder(root, details, fatalities, listing):
+    """Write each release of the scenario as a gzip CSV file in the lake."""
+    by_file = {}
+    for table, rows, schema in (("details", details, schemas.DETAILS_SCHEMA),
+                                ("fatalities", fatalities, schemas.FATALITIES_SCHEMA)):
+        for r in rows:
+            by_file.setdefault(r["source_file"], (schema, []))[1].append(r)
+    for path in listing:
+        if not path.endswith(".csv.gz") or path.count("/") != 2:
+            continue
+        schema = schemas.FATALITIES_SCHEMA if "fatalities" in path else schemas.DETAILS_SCHEMA
+        _, rows = by_file.get(path, (schema, []))
+        header = [f.name for f in schema.fields]
+        full = os.path.join(root, path)
+        os.makedirs(os.path.dirname(full), exist_ok=True)
+        _write_release(full, header, [[r[h] for h in header] for r in rows])
+
+
+def test_initial_load_from_published_files_equals_load_from_tables(spark, tmp_path):
+    from stormkeep.plans import loads
+    from stormkeep.plans.current import CurrentData
+    from stormkeep.plans.store import Store
+    from stormkeep.sources.lake_folder import LakeFolder
+
+    d, f = b.scenario_rows()
+    tables = b.build_scenario(spark, str(tmp_path / "tables"))
+    root = str(tmp_path / "lake")
+    _write_lake_folder(root, d, f, b.LISTING)
+    from_files = Store(spark, str(tmp_path / "store_files"))
+    from_tables = Store(spark, str(tmp_path / "store_tables"))
+    report_files = loads.initial_load(from_files, CurrentData(spark, LakeFolder(spark, root)))
+    report_tables = loads.initial_load(from_tables, CurrentData(spark, tables))
+    assert sorted(map(tuple, report_files.collect())) == sorted(map(tuple, report_tables.collect()))
+    for t in ("details", "fatalities"):
+        a = sorted(map(tuple, from_files.read(t).collect()), key=str)
+        c = sorted(map(tuple, from_tables.read(t).collect()), key=str)
+        assert a == c
