@@ -39,10 +39,6 @@ FOUR_DIGITS = r"^[0-9]{4}$"
 TWO_DIGITS = r"^[0-9]{2}$"
 
 
-def col_sql(name: str) -> str:
-    return ident(name)
-
-
 # -- SQL text -----------------------------------------------------------------------
 def month_number_sql(text: str) -> str:
     pairs = ", ".join(f"'{k}', '{v}'" for k, v in MONTH_NUMBERS.items())

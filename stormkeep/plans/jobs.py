@@ -304,8 +304,20 @@ def promote_new(spark: SparkSession, data_dir: str) -> DataFrame:
     return _as_new_manifest(spark, rel.promote_new(CurrentData(spark, data_dir).selected), "promote-new")
 
 
-def year_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rel.year_coverage(CurrentData(spark, data_dir).selected, 1950, 2026)
+def year_coverage(spark: SparkSession, data_dir: str, start_year: int = 1950,
+                  end_year: int = 2026) -> DataFrame:
+    """Accepted files per table and year, naming missing and doubled years;
+    the per-table total against one file per year is written beside it
+    (``coverage_totals``), since equal totals can hide a missing and a
+    doubled year."""
+    from stormkeep.context import new_run_dir
+
+    root = new_run_dir(spark, "coverage")
+    rel.year_coverage(CurrentData(spark, data_dir).selected, start_year, end_year).write.parquet(
+        f"{root}/coverage")
+    coverage = spark.read.parquet(f"{root}/coverage")
+    rel.coverage_totals(coverage, start_year, end_year).write.parquet(f"{root}/coverage_totals")
+    return coverage.select("table_name", "data_year", "files", "status")
 
 
 # -- numbering and layouts ------------------------------------------------------

@@ -83,8 +83,12 @@ def initial_load(store: Store, current: CurrentData) -> DataFrame:
     written = store.spark.read.parquet(f"{store.root}/reports/run={run_id}/load")
     reconcile = reconcile_store(store, written)
     reconcile.write.mode("overwrite").parquet(f"{store.root}/reports/run={run_id}/reconcile")
-    coverage = rel.year_coverage(current.selected, current.start_year, _last_year(current))
+    last = _last_year(current)
+    coverage = rel.year_coverage(current.selected, current.start_year, last)
     coverage.write.mode("overwrite").parquet(f"{store.root}/reports/run={run_id}/coverage")
+    rel.coverage_totals(store.spark.read.parquet(f"{store.root}/reports/run={run_id}/coverage"),
+                        current.start_year, last).write.mode("overwrite").parquet(
+        f"{store.root}/reports/run={run_id}/coverage_totals")
     store.write_manifest(manifests[0].unionByName(manifests[1]))
     return written.select("table_name", "data_year", "file_name", "file_rows",
                           "loaded_rows", "quarantined_rows")

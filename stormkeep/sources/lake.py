@@ -47,11 +47,6 @@ def file_name_of(path: Column) -> Column:
     return F.substring_index(path, "/", -1)
 
 
-def zone_of(path: Column) -> Column:
-    """First segment of a lake path."""
-    return F.substring_index(path, "/", 1)
-
-
 def list_lake(lake_files: DataFrame) -> DataFrame:
     """Files held two folder levels deep: ``zone/folder/file_name``.
 
