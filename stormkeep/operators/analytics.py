@@ -133,9 +133,10 @@ def fatalities_with_events(curated_fatalities: DataFrame, curated_details: DataF
 
 def orphan_fatalities(loaded_fatalities: DataFrame, loaded_details: DataFrame) -> DataFrame:
     """Deaths whose EVENT_ID matches no loaded details row in any year."""
+    event_ids = loaded_details.select("EVENT_ID").distinct()  # partial aggregation shrinks the shuffle
     return (
         loaded_fatalities.select("data_year", "FATALITY_ID", "EVENT_ID", "source_file")
-        .join(loaded_details.select("EVENT_ID"), "EVENT_ID", "left_anti")
+        .join(event_ids, "EVENT_ID", "left_anti")
         .select("data_year", "FATALITY_ID", "EVENT_ID", "source_file")
     )
 

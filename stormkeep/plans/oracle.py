@@ -189,11 +189,11 @@ SELECT l.table_name, l.data_year,
 FROM landed l LEFT JOIN held h USING (table_name, data_year)""")
 
 YEAR_COVERAGE_SQL = _with(MANIFEST_CTES, """
-SELECT t.table_name, y.data_year, count(s.path) AS files,
+SELECT t.table_name, t.data_year, count(s.path) AS files,
        CASE count(s.path) WHEN 0 THEN 'missing' WHEN 1 THEN 'ok' ELSE 'doubled' END AS status
-FROM (VALUES ('details'), ('fatalities')) t(table_name)
-CROSS JOIN (SELECT CAST(range AS INTEGER) AS data_year FROM range(1950, 2027)) y
-LEFT JOIN selected s ON s.zone = 'allfiles' AND s.table_name = t.table_name AND s.data_year = y.data_year
+FROM (SELECT table_name, CAST(unnest(range(1950, 2027)) AS INTEGER) AS data_year
+      FROM (VALUES ('details'), ('fatalities')) v(table_name)) t
+LEFT JOIN selected s ON s.zone = 'allfiles' AND s.table_name = t.table_name AND s.data_year = t.data_year
 GROUP BY ALL""")
 
 PROMOTE_NEW_SQL = _with(MANIFEST_CTES, """
