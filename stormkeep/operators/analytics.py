@@ -230,7 +230,7 @@ def analyst_view(curated_details: DataFrame, curated_fatalities: DataFrame) -> D
 
 def partition_profile(df: DataFrame, label: str) -> DataFrame:
     """Rows per physical partition of ``df`` as read, with the smallest and
-    largest partition sizes and their ratio, to judge skew. The per-partition
+    largest partition sizes, to judge skew. The per-partition
     table has one row per partition, so the closing window is small."""
     sizes = df.groupBy(F.spark_partition_id().alias("partition_id")).agg(
         F.count(F.lit(1)).alias("row_count"))
