@@ -75,14 +75,25 @@ def read_raw_fatalities(spark: SparkSession, data_dir: str) -> DataFrame:
     return _read_raw(spark, data_dir, "fatalities")
 
 
+def _loaded_with_quarantine(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """Validated rows of the current releases; the rows left out are written
+    with their file and reason to a ``quarantine`` folder of the run."""
+    from stormkeep.context import new_run_dir
+
+    rows = CurrentData(spark, data_dir).release_rows(table)
+    (rows.quarantine().write.mode("overwrite").partitionBy("data_year")
+     .parquet(new_run_dir(spark, f"quarantine-{table}")))
+    return rows.loaded()
+
+
 def loaded_details(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored details rows: each data year's current release, validated."""
-    return CurrentData(spark, data_dir).loaded("details")
+    return _loaded_with_quarantine(spark, data_dir, "details")
 
 
 def loaded_fatalities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored fatalities rows: each data year's current release, validated."""
-    return CurrentData(spark, data_dir).loaded("fatalities")
+    return _loaded_with_quarantine(spark, data_dir, "fatalities")
 
 
 # -- counts and groupings -------------------------------------------------------
@@ -512,18 +523,13 @@ def reconcile_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("file_rows") == F.col("stored_rows") + F.col("quarantined_rows") + F.col("repeat_rows"))
 
 
-def load_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_summary(spark: SparkSession, data_dir: str, start_year: int = 1950) -> DataFrame:
     """Per table: current releases planned, those with rows, those without."""
-    cd = CurrentData(spark, data_dir)
-    parts = []
-    for table in schemas.LOADED_TABLES:
-        counts = _file_counts(cd, table)
-        parts.append(counts.agg(
-            F.count(F.lit(1)).alias("planned"),
-            F.count_if(F.col("file_rows") > 0).alias("loaded"),
-        ).select(F.lit(table).alias("table_name"), "planned", "loaded"))
-    out = parts[0].unionByName(parts[1])
-    return out.select("table_name", "planned", "loaded", (F.col("planned") - F.col("loaded")).alias("empty"))
+    from stormkeep.plans.loads import load_summary as summarise
+
+    cd = CurrentData(spark, data_dir, start_year)
+    report = _file_counts(cd, "details").unionByName(_file_counts(cd, "fatalities"))
+    return summarise(report).select("table_name", "planned", "loaded", "empty")
 
 
 def count_snapshot(spark: SparkSession, data_dir: str, year: int = 2025) -> DataFrame:

@@ -83,6 +83,7 @@ def initial_load(store: Store, current: CurrentData) -> DataFrame:
     written = store.spark.read.parquet(f"{store.root}/reports/run={run_id}/load")
     reconcile = reconcile_store(store, written)
     reconcile.write.mode("overwrite").parquet(f"{store.root}/reports/run={run_id}/reconcile")
+    load_summary(written).write.mode("overwrite").parquet(f"{store.root}/reports/run={run_id}/summary")
     last = _last_year(current)
     coverage = rel.year_coverage(current.selected, current.start_year, last)
     coverage.write.mode("overwrite").parquet(f"{store.root}/reports/run={run_id}/coverage")
@@ -94,6 +95,14 @@ def initial_load(store: Store, current: CurrentData) -> DataFrame:
                           "loaded_rows", "quarantined_rows")
 
 
+def load_summary(load_report: DataFrame) -> DataFrame:
+    """Per table: releases planned, those that delivered rows, those empty."""
+    return load_report.groupBy("table_name").agg(
+        F.count(F.lit(1)).alias("planned"),
+        F.count_if(F.col("file_rows") > 0).alias("loaded"),
+    ).withColumn("empty", F.col("planned") - F.col("loaded"))
+
+
 def _last_year(current: CurrentData) -> int:
     row = current.selected.agg(F.max("data_year")).first()
     return int(row[0]) if row and row[0] is not None else current.start_year
@@ -209,7 +218,10 @@ YEAR_CHANGE_DDL = ("table_name string, action string, file_name string, staged_r
 
 def change_year(store: Store, current: CurrentData, year: int, action: str) -> DataFrame:
     """Apply ``action`` ('replace' or 'add') to data year ``year`` of each
-    table where the plan calls for it; one row per table."""
+    table where the plan calls for it; one row per table. The audit verdict
+    of each table is written to the store's audit folder."""
+    from stormkeep.operators.audits import refresh_verdict
+
     plan_rows = _plan_against_manifest(store, current, year).collect()
     changes = apply_plan(store, current, plan_rows, (action,))
     out = []
@@ -218,7 +230,9 @@ def change_year(store: Store, current: CurrentData, year: int, action: str) -> D
         applied = c.applied.get(year)
         out.append((table, action if applied else "none", applied[0] if applied else None,
                     applied[1] if applied else 0, c.pre, c.post_delete, c.post))
-    return store.spark.createDataFrame(out, YEAR_CHANGE_DDL)
+    result = store.spark.createDataFrame(out, YEAR_CHANGE_DDL)
+    refresh_verdict(result).write.mode("append").parquet(f"{store.root}/audit/verdicts")
+    return result
 
 
 def refresh_year(store: Store, current: CurrentData, year: int) -> DataFrame:
@@ -249,6 +263,10 @@ def apply_landing(store: Store, current: CurrentData) -> DataFrame:
     decided = store.spark.createDataFrame(plan_rows, plan.schema)
     out = (decided.join(applied_df, ["table_name", "data_year"], "left")
            .join(stored, ["table_name", "data_year"], "left"))
-    return out.select(
+    result = out.select(
         "table_name", "data_year", "action", F.col("applied_file").alias("file_name"),
         F.coalesce(F.col("stored_rows"), F.lit(0)).cast("bigint").alias("stored_rows"))
+    # audit per table and year: the decision, the file applied and the rows held after
+    audit = f"{store.root}/audit/landing-{store.new_run_id()}"
+    result.write.mode("overwrite").parquet(audit)
+    return store.spark.read.parquet(audit)
