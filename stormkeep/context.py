@@ -1,9 +1,7 @@
 """Session-level helpers: where run folders live, and size-checked small sides.
 
 Nothing here changes how the session executes queries. Work folders are made
-under the shared folder the cluster names in ``spark.checkpoint.dir``; only
-when that is unset (a local test session) is one chosen under the warehouse
-folder and registered as the checkpoint folder.
+under the shared folder that the session names in ``spark.checkpoint.dir``.
 """
 
 from __future__ import annotations
@@ -20,16 +18,18 @@ SMALL_SIDE_ROWS = 200_000
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session, set if it was unset."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    """The shared folder of the session's ``spark.checkpoint.dir``.
+
+    There is no fallback: a folder that only one machine sees would lose data
+    on a cluster. The setting is read when the Spark context starts, so it has
+    to be given to the session builder or to ``spark-submit``.
+    """
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        warehouse = spark.conf.get("spark.sql.warehouse.dir")
-        root = warehouse.rstrip("/") + "/_stormkeep_checkpoints"
-        spark.conf.set("spark.checkpoint.dir", root)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(root)
+        raise RuntimeError(
+            "spark.checkpoint.dir is not set. Start the session with "
+            ".config('spark.checkpoint.dir', <folder that all executors share>)."
+        )
     return root.rstrip("/")
 
 
