@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stormkeep.llm import contamination, lines, mixing, passages, simhash, toxicity
+from stormkeep.llm import contamination, extraction, lines, mixing, neighbours, passages, personal, quality, simhash, toxicity
 from stormkeep.llm.frames import table
 
 
@@ -21,6 +21,16 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return passages.remove_repeats(table(spark, data_dir, "documents"))
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is good text, learnt without labels."""
+    return quality.score(table(spark, data_dir, "documents"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of each page as plain text."""
+    return extraction.extract(table(spark, data_dir, "pages"))
+
+
 def boilerplate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's text without lines that many sources share."""
     return lines.line_report(table(spark, data_dir, "documents"))
@@ -39,6 +49,11 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return chosen.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"), "copies")
 
 
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth vector."""
+    return neighbours.search(table(spark, data_dir, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's toxicity; one fifth of the labels is held out from learning."""
     documents = table(spark, data_dir, "documents")
@@ -48,6 +63,22 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where personal data stands in each document, with counts by kind and a digest of
+    what was found by its form alone."""
+    found = personal.personal_data(table(spark, data_dir, "documents"))
+    by_form = F.filter("spans", lambda s: s["by_form"])
+
+    def listed(spans):
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    kinds = F.transform(by_form, lambda s: s["kind"])
+    counts = [F.size(F.array_remove(F.transform(kinds, lambda k: k == kind), False)).cast("bigint").alias(f"n_{kind}")
+              for kind in personal.KINDS]
+    return found.select("doc_id", *counts, F.sha2(listed(by_form).cast("binary"), 256).alias("base_sha256"),
+                        listed(F.col("spans")).alias("spans"))
+
+
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's fingerprint and its group of near duplicates."""
     groups = simhash.near_duplicates(table(spark, data_dir, "documents"))
