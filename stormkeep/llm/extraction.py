@@ -89,6 +89,7 @@ class _Page(HTMLParser):
             self._close()
         if tag in VOID:
             self.open[-1].tags += 1
+            self.handle_data(" ")
             return
         element = _Element(tag, self.open[-1], len(self.blocks) - 1)
         self.open.append(element)

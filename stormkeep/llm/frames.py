@@ -25,11 +25,3 @@ def row_key(identity: Column, text: Column) -> Column:
     Rows that repeat both are one document. Two texts under one id stay apart.
     """
     return F.xxhash64(identity, text)
-
-
-def with_text(df: DataFrame, text: Column, name: str = "text") -> DataFrame:
-    """``df`` with another text, and ``n_chars`` set to its length where there is one."""
-    changed = df.withColumn(name, text)
-    if "n_chars" in df.columns:
-        changed = changed.withColumn("n_chars", F.length(name).cast(df.schema["n_chars"].dataType))
-    return changed

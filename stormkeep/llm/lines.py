@@ -69,8 +69,12 @@ def _cleaned(documents: DataFrame, min_sites: int, id_column: str, text_column:
     removed, named = frames.unused(documents, "removed"), frames.unused(documents, "key")
     cuts = again.groupBy(F.col("key").alias(named)).agg(F.sort_array(F.collect_set("at")).alias(removed))
     joined = documents.withColumn(named, key).join(cuts, named, "left").drop(named)
-    text = F.when(F.col(removed).isNull(), F.col(text_column)).otherwise(_kept(F.col(text_column), F.col(removed)))
-    return frames.with_text(joined, text, text_column), removed
+    changed = F.col(removed).isNotNull()
+    joined = joined.withColumn(text_column, F.when(changed, _kept(F.col(text_column), F.col(removed))).otherwise(F.col(text_column)))
+    if "n_chars" in documents.columns:
+        joined = joined.withColumn("n_chars", F.when(changed, F.length(text_column)).otherwise(F.col("n_chars"))
+                                   .cast(documents.schema["n_chars"].dataType))
+    return joined, removed
 
 
 def remove_widespread(documents: DataFrame, min_sites: int = MIN_SITES, id_column: str = "doc_id",
@@ -79,7 +83,8 @@ def remove_widespread(documents: DataFrame, min_sites: int = MIN_SITES, id_colum
 
     The first occurrence of such a line stays: the one in the document of smallest
     id, null ids last, nearest the start. So a text that many sites copy is left
-    whole once. Documents may become empty, but none is dropped. Null texts stay
+    whole once. Documents may become empty, but none is dropped. A column ``n_chars``
+    follows a text that changes. Null texts stay
     null. Rows that repeat both id and text are one document and stay alike.
     """
     return _cleaned(documents, min_sites, id_column, text_column, site_column)[0].select(documents.columns)

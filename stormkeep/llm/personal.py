@@ -72,7 +72,7 @@ def _is_card(value: Column) -> Column:
 
 
 def _is_valid(kind: Column, value: Column) -> Column:
-    byte = r"0*+(?:[0-9]{1,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])"
+    byte = r"0*+(?:[0-9]{1,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])?"
     n_digits = F.length(F.regexp_replace(value, "[^0-9]", ""))
     return (F.when(kind == "ip", value.rlike(rf"\A{byte}(?:\.{byte}){{3}}\z"))
             .when(kind == "card", _is_card(value)).when(kind == "phone", n_digits.between(9, 15)).otherwise(True))

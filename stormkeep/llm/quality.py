@@ -34,20 +34,22 @@ def votes(text: str | None) -> tuple[int, ...]:
     words = (text or "").split()
     n = len(words)
     if not n:
-        return (BAD,) * 7
+        return (BAD,) * 8
     different = len(set(words)) / n
     repeated = sum(a == b for a, b in zip(words, words[1:])) / n
     capitals = sum(map(str.isupper, words)) / n
     signs = sum(not w.isalnum() and not w[:-1].isalnum() for w in words) / n
+    doubled = sum(len(w) > 1 and w[-1] == w[-2] and not w[-1].isalnum() for w in words) / n
     lone = sum(len(w) == 1 and not w.isalnum() for w in words) / n
     length = sum(map(len, words)) / n
     ends = sum(w[-1] in ".!?" for w in words) / n
     return (
         _vote(different > 0.4, n > 20 and different < 0.2),
-        _vote(repeated < 0.05, repeated > 0.3),
-        _vote(capitals < 0.1, n > 3 and capitals > 0.4),
-        _vote(signs < 0.1, signs > 0.3),
-        _vote(lone < 0.02, lone > 0.2),
+        _vote(False, repeated > 0.3),
+        _vote(False, n > 3 and capitals > 0.4),
+        _vote(False, signs > 0.3),
+        _vote(False, doubled > 0.2),
+        _vote(False, lone > 0.2),
         _vote(3 < length < 8, length > 12 or length < 2),
         _vote(0.02 < ends < 0.3, n > 60 and ends < 0.005 or n > 10 and ends > 0.6),
     )
@@ -65,21 +67,22 @@ def _votes_column(text: Column) -> Column:
 def agreement(patterns: dict[str, int], rounds: int = 200) -> dict[str, float]:
     """The probability that a document is good, for every pattern of votes.
 
-    ``patterns`` counts the documents with each pattern. Starts from the majority.
+    ``patterns`` counts the documents with each pattern. Junk shows few bad traits
+    at once, so every bad vote lowers the probability from which the search starts.
     """
     if not patterns:
         return {}
     rows = np.array([[int(v) for v in p] for p in patterns])
     counts = np.array(list(patterns.values()), float)
-    good = ((rows == GOOD).sum(axis=1) + 0.5) / ((rows != SILENT).sum(axis=1) + 1)
+    good = 0.9 * 0.4 ** (rows == BAD).sum(axis=1)
     for _ in range(rounds):
         logs = []
         for p in (1 - good, good):
             weights = counts * p
             score = np.log(weights.sum() + 1)
             for rule in range(rows.shape[1]):
-                share = np.array([weights[rows[:, rule] == v].sum() + 1 for v in (BAD, GOOD, SILENT)])
-                score = score + np.log(share / share.sum())[rows[:, rule]]
+                objects = (weights[rows[:, rule] == BAD].sum() + 1) / (weights.sum() + 2)
+                score = score + np.log(np.where(rows[:, rule] == BAD, objects, 1 - objects))
             logs.append(score)
         new = 1 / (1 + np.exp(np.clip(logs[0] - logs[1], -50, 50)))
         if abs(new - good).max() < 1e-6:
