@@ -13,7 +13,7 @@ SUFFIX_MULTIPLIERS = {"K": 1_000, "M": 1_000_000, "B": 1_000_000_000}
 
 # A plain decimal number with optional sign and surrounding blanks; a leading
 # '.' is allowed ('.5'), as is a trailing one ('5.').
-NUMBER_PATTERN = r"^ *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+) *$"
+NUMBER_PATTERN = r"^ *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+) *\z"
 
 # The number before the multiplier is rounded to two decimals and must stay
 # below this bound in absolute value (the source's DECIMAL(5,2) range).

@@ -27,16 +27,16 @@ CENTURY_PIVOT = 30
 
 # 'dd-MON-yy HH:mm:ss' with two-digit day, hour, minute and second.
 EVENT_DATETIME_PATTERN = (
-    r"^([0-9]{2})-([A-Za-z]{3})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})$"
+    r"^([0-9]{2})-([A-Za-z]{3})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})\z"
 )
 # month/day/year hour:minute[:second]; month, day, hour one or two digits.
 FATALITY_DATETIME_PATTERN = (
-    r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}) ([0-9]{1,2}):([0-9]{2})(:([0-9]{2}))?$"
+    r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}) ([0-9]{1,2}):([0-9]{2})(:([0-9]{2}))?\z"
 )
 # month/day/year with one- or two-digit month and day.
-FATALITY_DATE_PATTERN = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})$"
-FOUR_DIGITS = r"^[0-9]{4}$"
-TWO_DIGITS = r"^[0-9]{2}$"
+FATALITY_DATE_PATTERN = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})\z"
+FOUR_DIGITS = r"^[0-9]{4}\z"
+TWO_DIGITS = r"^[0-9]{2}\z"
 
 
 # -- SQL text -----------------------------------------------------------------------

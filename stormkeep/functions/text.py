@@ -14,14 +14,18 @@ def plain_double_text_sql(x: str) -> str:
     exponent form, with at least one digit after the point ('150.0', '0.0005').
 
     Spark renders doubles in shortest form but switches to exponent form below
-    1e-3 and from 1e7; those digits are re-expanded exactly through a decimal.
+    1e-3 and from 1e7; the point is then moved within the digits themselves.
     """
     s = f"CAST({x} AS STRING)"
-    expanded = (f"CASE WHEN {s} LIKE '%E-%' THEN CAST(try_cast({s} AS DECIMAL(38,37)) AS STRING) "
-                f"ELSE CAST(try_cast({s} AS DECIMAL(38,1)) AS STRING) END")
-    trimmed = f"regexp_replace({expanded}, '0+$', '')"
-    plain = f"CASE WHEN {trimmed} LIKE '%.' THEN concat({trimmed}, '0') ELSE {trimmed} END"
-    return f"CASE WHEN {s} LIKE '%E%' THEN {plain} ELSE {s} END"
+    sign = f"CASE WHEN {s} LIKE '-%' THEN '-' ELSE '' END"
+    first = f"regexp_extract({s}, '([0-9])[.]', 1)"
+    rest = f"nullif(regexp_extract({s}, '[.]([0-9]+)E', 1), '0')"
+    digits = f"concat({first}, coalesce({rest}, ''))"
+    power = f"CAST(regexp_extract({s}, 'E(.+)', 1) AS INT)"
+    small = f"concat('0.', repeat('0', -({power}) - 1), {digits})"
+    padded = f"rpad({digits}, greatest(length({digits}), {power} + 1), '0')"
+    large = f"concat(left({padded}, {power} + 1), '.', coalesce(nullif(substring({padded}, {power} + 2), ''), '0'))"
+    return f"CASE WHEN {s} LIKE '%E-%' THEN concat({sign}, {small}) WHEN {s} LIKE '%E%' THEN concat({sign}, {large}) ELSE {s} END"
 
 
 def plain_double_text(x: str) -> Column:

@@ -14,8 +14,10 @@ from stormkeep import schemas
 from stormkeep.sources import lake
 
 # An <a ...> start tag carrying a double-quoted href; tag and attribute names
-# are case-insensitive. Group 1 is the href text.
-ANCHOR_HREF_PATTERN = r'(?i)<a\s+(?:[^>]*?\s)?href\s*=\s*"([^"]*)"'
+# are case-insensitive. Other attributes are stepped over with their quoted
+# values, which may hold '>' or 'href='. Group 1 is the href text.
+_OTHER_ATTRIBUTE = r"""\s+(?!href\s*=)[^\s=>"']+(?:\s*=\s*(?:"[^"]*"|'[^']*'|[^\s>"']+))?"""
+ANCHOR_HREF_PATTERN = rf'(?i)<a(?:{_OTHER_ATTRIBUTE})*+\s+href\s*=\s*"([^"]*)"'
 
 
 def extract_links(pages: DataFrame) -> DataFrame:

@@ -22,7 +22,7 @@ LANDING_ZONE = "newfiles"
 
 # Release file name: table (lower-case letters after the last '_'), data year,
 # release date; matched at the end of the name, case-sensitively.
-RELEASE_NAME_PATTERN = r"_([a-z]+)-ftp_v1\.0_d([0-9]{4})_c([0-9]{8})\.csv\.gz$"
+RELEASE_NAME_PATTERN = r"_([a-z]+)-ftp_v1\.0_d([0-9]{4})_c([0-9]{8})\.csv\.gz\z"
 
 
 def release_table(name: Column) -> Column:
@@ -107,19 +107,15 @@ def releases(lake_files: DataFrame, start_year: int = 1950,
 def scan_lake(spark: SparkSession, root: str) -> DataFrame:
     """List a lake on a file system as a ``lake_files``-shaped table.
 
-    Reads only file metadata (``binaryFile`` source, contents pruned) from
-    the folders two levels below ``root``; paths come back relative to
-    ``root``, and :func:`list_lake` keeps those exactly three levels deep.
-    Zero-byte files are not reported by the ``binaryFile`` source.
+    Asks the file system for the files two folders below ``root``, empty ones
+    too: an empty release says that its year has no events any more. Paths are
+    relative to ``root``. The listing grows with the number of files only.
     """
     jvm = spark.sparkContext._jvm
     base_path = jvm.org.apache.hadoop.fs.Path(root)
     fs = base_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     base = fs.makeQualified(base_path).toString().rstrip("/") + "/"
-    found = (
-        spark.read.format("binaryFile")
-        .load(f"{root.rstrip('/')}/*/*/*")
-        .select("path", "length", F.col("modificationTime").alias("modified"))
-    )
-    rel = F.when(F.col("path").startswith(base), F.expr(f"substring(path, {len(base) + 1})"))
-    return found.select(rel.alias("path"), "length", "modified").where(F.col("path").isNotNull())
+    found = fs.globStatus(jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/*/*/*")) or []
+    rows = [(f.getPath().toString().removeprefix(base), f.getLen(), f.getModificationTime()) for f in found if f.isFile()]
+    listed = spark.createDataFrame(rows, "path string, length bigint, modified bigint")
+    return listed.withColumn("modified", F.timestamp_millis("modified"))
