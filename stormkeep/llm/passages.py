@@ -20,6 +20,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stormkeep import context
 from stormkeep.llm import frames
 
 RUN = 3  # consecutive sentences that make a span
@@ -101,7 +102,7 @@ def repeated_spans(documents: DataFrame, run: int = RUN, min_words: int = MIN_WO
     """
     rows = documents.select(F.col(id_column).alias("id"), frames.row_key(F.col(id_column), F.col(text_column)).alias("key"),
                             _span_column(F.col(text_column), run, min_words).alias("spans"))
-    found = rows.select("id", "key", F.inline("spans"))
+    found = context.cut_lineage(rows.select("id", "key", F.inline("spans")))  # read twice below
     place = F.struct(F.col("id").isNull().alias("none"), "id", "key", "start")
     first = (found.groupBy("hash").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1")
              .select("hash", "first"))
