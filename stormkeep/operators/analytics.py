@@ -55,13 +55,16 @@ def count_event_types(curated: DataFrame) -> DataFrame:
     return curated.agg(F.count_distinct("EVENT_TYPE").alias("type_count"))
 
 
-def approx_distinct_event_types(curated: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of the distinct non-missing event types.
+def approx_distinct_event_types(curated: DataFrame) -> DataFrame:
+    """Estimate of the distinct non-missing event types.
 
-    Fixed-size sketches merge map-side, so the cost stays one pass however
-    large the table; with ``rsd=0.01`` small counts come out exact.
+    Theta sketches of fixed size merge map-side, so the cost stays one pass however
+    large the table. Up to 4,096 distinct values they hold each one and the count is
+    exact; beyond, its error is about 1.6%.
     """
-    return curated.agg(F.approx_count_distinct("EVENT_TYPE", rsd).cast("bigint").alias("approx_type_count"))
+    # The prefix lets the sketch, which skips empty text, count it as a value.
+    sketch = F.theta_sketch_agg(F.concat(F.lit("="), "EVENT_TYPE"), 12)
+    return curated.agg(F.theta_sketch_estimate(sketch).cast("bigint").alias("approx_type_count"))
 
 
 def fatalities_by_type(fatalities: DataFrame) -> DataFrame:

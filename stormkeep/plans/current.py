@@ -13,10 +13,11 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stormkeep import context
+from stormkeep import context, schemas
 from stormkeep.schemas import LOADED_TABLES
 from stormkeep.operators import curation, releases as rel
 from stormkeep.operators.validation import ReleaseRows
+from stormkeep.plans.store import Store
 from stormkeep.sources import lake
 from stormkeep.sources.tables import SourceTables
 
@@ -34,6 +35,11 @@ class CurrentData:
         self.tables = SourceTables(spark, source) if isinstance(source, str) else source
         self.start_year = start_year
 
+    @classmethod
+    def of(cls, spark: SparkSession, data: str | CurrentData, start_year: int = 1950) -> CurrentData:
+        """``data`` itself if it is current data already, else that of the data folder."""
+        return data if isinstance(data, CurrentData) else cls(spark, data, start_year)
+
     @cached_property
     def listing(self) -> DataFrame:
         return lake.list_lake(self.tables.lake_files)
@@ -96,3 +102,26 @@ class CurrentData:
 
     def curated_fatalities(self) -> DataFrame:
         return curation.curate_fatalities(self.loaded("fatalities"), self.tables.corrections)
+
+
+class StoredData(CurrentData):
+    """The same questions, answered from the tables of a store.
+
+    Their rows were validated when they were loaded, so a question reads only the
+    columns it needs and shuffles nothing to check keys. ``source`` gives the lake
+    listing and the dictionaries.
+    """
+
+    def __init__(self, store: Store, source):
+        super().__init__(store.spark, source)
+        self.store = store
+
+    def loaded(self, table_name: str, columns: list[str] | None = None) -> DataFrame:
+        names = [f.name for f in schemas.FILE_SCHEMAS[table_name].fields]
+        if columns is not None:
+            names = [n for n in names if n in columns or n in schemas.KEYS[table_name]]
+        return self.store.read(table_name).select("data_year", "source_file", *names)
+
+    def validated(self, table_name: str, exprs: dict[str, str]) -> DataFrame:
+        return self.store.read(table_name).select(
+            "data_year", "source_file", *[F.expr(e).alias(n) for n, e in exprs.items()])

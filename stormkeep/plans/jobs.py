@@ -1,5 +1,7 @@
 """Named jobs over a data folder: each takes ``(spark, data_dir)`` and returns
-a DataFrame built from the folder's tables (see ``sources.tables``).
+a DataFrame built from the folder's tables (see ``sources.tables``). Instead of
+a folder, questions also take a ``StoredData``: they are then answered from the
+validated tables of a store.
 
 These are the entry points a scheduler or a notebook calls. Jobs that write
 (layouts, exports, loads) write under a fresh run folder in the session's
@@ -15,38 +17,42 @@ from stormkeep import schemas
 from stormkeep.functions import datetimes as dt
 from stormkeep.functions.sqltext import ident
 from stormkeep.functions.text import as_text
-from stormkeep.operators import analytics as an, curation
+from stormkeep.operators import analytics as an, curation, insights
 from stormkeep.operators import releases as rel
 from stormkeep.plans.current import CurrentData
 from stormkeep.sources import index_pages as pages, lake
+from stormkeep.sources.release_text import bad_value_report, typed_records
 
 
 # -- reading and manifest --------------------------------------------------------
 def list_lake(spark: SparkSession, data_dir: str) -> DataFrame:
     """Files held in both lake zones, two folder levels deep."""
-    return CurrentData(spark, data_dir).listing
+    return CurrentData.of(spark, data_dir).listing
 
 
 def build_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every listed file name split into table, data year and release date."""
-    return CurrentData(spark, data_dir).manifest
+    return CurrentData.of(spark, data_dir).manifest
 
 
 def select_releases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Releases of details and fatalities from 1950 on, both zones."""
-    return CurrentData(spark, data_dir).selected
+    return CurrentData.of(spark, data_dir).selected
 
 
 def latest_releases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Newest release per zone, table and data year, with the file count."""
-    return rel.latest_releases(CurrentData(spark, data_dir).selected)
+    return rel.latest_releases(CurrentData.of(spark, data_dir).selected)
 
 
-def read_details(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every details release record with the declared schema, tagged with the
-    data year and release date of its file; nothing validated."""
-    cd = CurrentData(spark, data_dir)
+def read_details(spark: SparkSession, data_dir: str, paths: list[str] | None = None) -> DataFrame:
+    """The records of the details release files ``paths`` (default: all) with the
+    declared schema, tagged with the data year and release date of their file;
+    nothing validated."""
+    cd = CurrentData.of(spark, data_dir)
     files = cd.selected.where(F.col("table_name") == "details")
+    if paths is not None:
+        files = files.where(F.col("path").isin(paths))
     rows = cd.release_rows("details", files).rows
     name = lake.file_name_of(F.col("source_file"))
     cols = [n for n, _ in schemas.DETAILS_COLUMNS]
@@ -55,7 +61,7 @@ def read_details(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _read_raw(spark: SparkSession, data_dir: str, table_name: str) -> DataFrame:
-    cd = CurrentData(spark, data_dir)
+    cd = CurrentData.of(spark, data_dir)
     files = cd.selected.where(F.col("table_name") == table_name)
     rows = cd.release_rows(table_name, files).rows
     return rows.select(
@@ -80,7 +86,7 @@ def _loaded_with_quarantine(spark: SparkSession, data_dir: str, table: str) -> D
     with their file and reason to a ``quarantine`` folder of the run."""
     from stormkeep.context import new_run_dir
 
-    rows = CurrentData(spark, data_dir).release_rows(table)
+    rows = CurrentData.of(spark, data_dir).release_rows(table)
     (rows.quarantine().write.mode("overwrite").partitionBy("data_year")
      .parquet(new_run_dir(spark, f"quarantine-{table}")))
     return rows.loaded()
@@ -96,54 +102,67 @@ def loaded_fatalities(spark: SparkSession, data_dir: str) -> DataFrame:
     return _loaded_with_quarantine(spark, data_dir, "fatalities")
 
 
+def load_release_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Newly delivered details records, typed from their raw CSV text, each with
+    the values that could not be typed; these are also written as a report of
+    their own (``bad_values``) beside the rows."""
+    from stormkeep.context import new_run_dir
+
+    root = new_run_dir(spark, "release-text")
+    typed_records(CurrentData.of(spark, data_dir).tables.details_text).write.parquet(f"{root}/rows")
+    rows = spark.read.parquet(f"{root}/rows")
+    bad_value_report(rows).write.parquet(f"{root}/bad_values")
+    return rows
+
+
 # -- counts and groupings -------------------------------------------------------
 def count_details(spark: SparkSession, data_dir: str) -> DataFrame:
-    return an.row_count(CurrentData(spark, data_dir).loaded("details", []))
+    return an.row_count(CurrentData.of(spark, data_dir).loaded("details", []))
 
 
 def count_fatalities(spark: SparkSession, data_dir: str) -> DataFrame:
-    return an.row_count(CurrentData(spark, data_dir).loaded("fatalities", []))
+    return an.row_count(CurrentData.of(spark, data_dir).loaded("fatalities", []))
 
 
 def events_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    return an.events_by_state(CurrentData(spark, data_dir).loaded("details", ["STATE"]))
+    return an.events_by_state(CurrentData.of(spark, data_dir).loaded("details", ["STATE"]))
 
 
 def busiest_years(spark: SparkSession, data_dir: str) -> DataFrame:
-    return an.busiest_years(CurrentData(spark, data_dir).loaded("details", ["BEGIN_YEARMONTH"]))
+    return an.busiest_years(CurrentData.of(spark, data_dir).loaded("details", ["BEGIN_YEARMONTH"]))
 
 
 def events_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    return an.events_by_year(CurrentData(spark, data_dir).curated_details())
+    return an.events_by_year(CurrentData.of(spark, data_dir).curated_details())
 
 
 def events_by_year_state_type(spark: SparkSession, data_dir: str) -> DataFrame:
-    return an.events_by_year_state_type(CurrentData(spark, data_dir).curated_details())
+    return an.events_by_year_state_type(CurrentData.of(spark, data_dir).curated_details())
 
 
 def distinct_event_types(spark: SparkSession, data_dir: str) -> DataFrame:
-    return an.distinct_event_types(CurrentData(spark, data_dir).curated_details())
+    return an.distinct_event_types(CurrentData.of(spark, data_dir).curated_details())
 
 
 def count_event_types(spark: SparkSession, data_dir: str) -> DataFrame:
-    return an.count_event_types(CurrentData(spark, data_dir).curated_details())
+    return an.count_event_types(CurrentData.of(spark, data_dir).curated_details())
 
 
 def approx_distinct_event_types(spark: SparkSession, data_dir: str) -> DataFrame:
-    return an.approx_distinct_event_types(CurrentData(spark, data_dir).curated_details())
+    return an.approx_distinct_event_types(CurrentData.of(spark, data_dir).curated_details())
 
 
 def fatalities_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
-    return an.fatalities_by_type(CurrentData(spark, data_dir).loaded("fatalities", ["FATALITY_TYPE"]))
+    return an.fatalities_by_type(CurrentData.of(spark, data_dir).loaded("fatalities", ["FATALITY_TYPE"]))
 
 
 def casualties_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yearly deaths and injuries of the curated events (the headline series)."""
-    return an.casualties_by_year(CurrentData(spark, data_dir).curated_details())
+    return an.casualties_by_year(CurrentData.of(spark, data_dir).curated_details())
 
 
 def damage_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    return an.damage_by_year(CurrentData(spark, data_dir).curated_details())
+    return an.damage_by_year(CurrentData.of(spark, data_dir).curated_details())
 
 
 # -- cleaning -------------------------------------------------------------------
@@ -151,7 +170,7 @@ def damage_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
 # (``CurrentData.validated``), so only the cleaned values are carried.
 def _clean(spark: SparkSession, data_dir: str, table: str, exprs: dict[str, str]) -> DataFrame:
     keys = schemas.KEYS[table]
-    out = CurrentData(spark, data_dir).validated(table, {**{k: ident(k) for k in keys}, **exprs})
+    out = CurrentData.of(spark, data_dir).validated(table, {**{k: ident(k) for k in keys}, **exprs})
     return out.select("data_year", *keys, *exprs)
 
 
@@ -199,54 +218,54 @@ def year_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def curate_details(spark: SparkSession, data_dir: str) -> DataFrame:
-    return CurrentData(spark, data_dir).curated_details()
+    return CurrentData.of(spark, data_dir).curated_details()
 
 
 def apply_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
-    cd = CurrentData(spark, data_dir)
+    cd = CurrentData.of(spark, data_dir)
     fixed = curation.apply_corrections(cd.loaded("fatalities"), cd.tables.corrections)
     return fixed.select("data_year", "FATALITY_ID", "EVENT_ID", "FATALITY_DATE", "corrected")
 
 
 def curate_fatalities(spark: SparkSession, data_dir: str) -> DataFrame:
-    return CurrentData(spark, data_dir).curated_fatalities()
+    return CurrentData.of(spark, data_dir).curated_fatalities()
 
 
 def compact_details(spark: SparkSession, data_dir: str) -> DataFrame:
     exprs = curation.compact_details_exprs()
-    return CurrentData(spark, data_dir).validated("details", exprs).select(*exprs)
+    return CurrentData.of(spark, data_dir).validated("details", exprs).select(*exprs)
 
 
 def compact_fatalities(spark: SparkSession, data_dir: str) -> DataFrame:
-    return curation.compact_fatalities(CurrentData(spark, data_dir).loaded("fatalities"))
+    return curation.compact_fatalities(CurrentData.of(spark, data_dir).loaded("fatalities"))
 
 
 # -- analytics ------------------------------------------------------------------
 def impactful_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return an.impactful_events(CurrentData(spark, data_dir).curated_details())
+    return an.impactful_events(CurrentData.of(spark, data_dir).curated_details())
 
 
 def top_impactful_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return an.top_impactful_events(CurrentData(spark, data_dir).curated_details())
+    return an.top_impactful_events(CurrentData.of(spark, data_dir).curated_details())
 
 
 def fatalities_with_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    cd = CurrentData(spark, data_dir)
+    cd = CurrentData.of(spark, data_dir)
     return an.fatalities_with_events(cd.curated_fatalities(), cd.curated_details())
 
 
 def orphan_fatalities(spark: SparkSession, data_dir: str) -> DataFrame:
-    cd = CurrentData(spark, data_dir)
+    cd = CurrentData.of(spark, data_dir)
     return an.orphan_fatalities(cd.loaded("fatalities"), cd.loaded("details", []))
 
 
 def event_type_departures(spark: SparkSession, data_dir: str) -> DataFrame:
-    cd = CurrentData(spark, data_dir)
+    cd = CurrentData.of(spark, data_dir)
     return an.event_type_departures(cd.loaded("details"), cd.tables.event_types)
 
 
 def cross_year_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    cd = CurrentData(spark, data_dir)
+    cd = CurrentData.of(spark, data_dir)
     return an.cross_year_rows(cd.loaded("details"), "details").unionByName(
         an.cross_year_rows(cd.loaded("fatalities"), "fatalities"))
 
@@ -254,19 +273,39 @@ def cross_year_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def analyst_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events, casualties, damage and death records per year, state and type,
     registered as the view ``analyst_view`` for SQL clients."""
-    cd = CurrentData(spark, data_dir)
+    cd = CurrentData.of(spark, data_dir)
     view = an.analyst_view(cd.curated_details(), cd.curated_fatalities())
     view.createOrReplaceTempView("analyst_view")
     return view
 
 
+def death_count_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events whose death counts disagree with the deaths listed one by one."""
+    cd = CurrentData.of(spark, data_dir)
+    return insights.death_count_mismatches(
+        cd.loaded("details", ["DEATHS_DIRECT", "DEATHS_INDIRECT"]), cd.loaded("fatalities", ["FATALITY_TYPE"]))
+
+
+def deaths_by_event_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which kinds of weather kill, how, and how old the victims are."""
+    cd = CurrentData.of(spark, data_dir)
+    return insights.deaths_by_event_type(
+        cd.loaded("fatalities", ["FATALITY_TYPE", "FATALITY_AGE"]), cd.loaded("details", ["EVENT_TYPE"]))
+
+
+def episode_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When and where each storm episode happened, and what harm it did."""
+    exprs = {**curation.curated_details_exprs(), "EPISODE_NARRATIVE": ident("EPISODE_NARRATIVE")}
+    return insights.episode_summary(CurrentData.of(spark, data_dir).validated("details", exprs))
+
+
 def month_number_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     """The month mapping called from SQL over the registered raw details view,
     for every distinct month name and date-text month (null included)."""
     from stormkeep.functions.sql import register_functions
 
     register_functions(spark)
-    CurrentData(spark, data_dir).tables.details.createOrReplaceTempView("storm_details_raw")
+    CurrentData.of(spark, data_dir).tables.details.createOrReplaceTempView("storm_details_raw")
     return spark.sql(
         "SELECT input, month_number(input) AS result FROM ("
         " SELECT MONTH_NAME AS input FROM storm_details_raw"
@@ -276,25 +315,40 @@ def month_number_sql(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -- releases and the publisher ---------------------------------------------------
 def extract_links(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pages.extract_links(CurrentData(spark, data_dir).tables.index_pages)
+    return pages.extract_links(CurrentData.of(spark, data_dir).tables.index_pages)
 
 
 def publisher_releases(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pages.publisher_releases(CurrentData(spark, data_dir).tables.index_pages)
+    return pages.publisher_releases(CurrentData.of(spark, data_dir).tables.index_pages)
 
 
 def new_releases(spark: SparkSession, data_dir: str) -> DataFrame:
-    cd = CurrentData(spark, data_dir)
+    cd = CurrentData.of(spark, data_dir)
     return rel.new_releases(pages.publisher_releases(cd.tables.index_pages), cd.selected)
 
 
 def revised_releases(spark: SparkSession, data_dir: str) -> DataFrame:
-    cd = CurrentData(spark, data_dir)
+    cd = CurrentData.of(spark, data_dir)
     return rel.revised_releases(pages.publisher_releases(cd.tables.index_pages), cd.selected)
 
 
 def refresh_plan(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rel.refresh_plan(CurrentData(spark, data_dir).selected)
+    return rel.refresh_plan(CurrentData.of(spark, data_dir).selected)
+
+
+def release_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each landed revision adds, removes and alters against the accepted release."""
+    cd = CurrentData.of(spark, data_dir)
+    revised = rel.refresh_plan(cd.selected).where("action = 'replace'")
+    accepted = rel.current_releases(rel.zone_releases(cd.selected, lake.ACCEPTED_ZONE)).join(
+        revised, ["table_name", "data_year"], "left_semi")
+    landed = rel.zone_releases(cd.selected, lake.LANDING_ZONE).join(
+        revised, ["table_name", "data_year", "file_name"], "left_semi")
+    details, fatalities = (
+        insights.row_changes(*[cd.release_rows(table, files.where(F.col("table_name") == table)).loaded()
+                               for files in (accepted, landed)], table)
+        for table in schemas.LOADED_TABLES)
+    return details.unionByName(fatalities)
 
 
 def _as_new_manifest(spark: SparkSession, manifest: DataFrame, label: str) -> DataFrame:
@@ -307,12 +361,12 @@ def _as_new_manifest(spark: SparkSession, manifest: DataFrame, label: str) -> Da
 
 def promote_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Next accepted manifest after revisions, written as a new version."""
-    return _as_new_manifest(spark, rel.promote_revisions(CurrentData(spark, data_dir).selected), "promote-revisions")
+    return _as_new_manifest(spark, rel.promote_revisions(CurrentData.of(spark, data_dir).selected), "promote-revisions")
 
 
 def promote_new(spark: SparkSession, data_dir: str) -> DataFrame:
     """Next accepted manifest when every landed file is accepted, written as a new version."""
-    return _as_new_manifest(spark, rel.promote_new(CurrentData(spark, data_dir).selected), "promote-new")
+    return _as_new_manifest(spark, rel.promote_new(CurrentData.of(spark, data_dir).selected), "promote-new")
 
 
 def year_coverage(spark: SparkSession, data_dir: str, start_year: int = 1950,
@@ -324,7 +378,7 @@ def year_coverage(spark: SparkSession, data_dir: str, start_year: int = 1950,
     from stormkeep.context import new_run_dir
 
     root = new_run_dir(spark, "coverage")
-    rel.year_coverage(CurrentData(spark, data_dir).selected, start_year, end_year).write.parquet(
+    rel.year_coverage(CurrentData.of(spark, data_dir).selected, start_year, end_year).write.parquet(
         f"{root}/coverage")
     coverage = spark.read.parquet(f"{root}/coverage")
     rel.coverage_totals(coverage, start_year, end_year).write.parquet(f"{root}/coverage_totals")
@@ -336,7 +390,7 @@ def number_details(spark: SparkSession, data_dir: str) -> DataFrame:
     """Global chronological 1-based row number of every curated details row."""
     from stormkeep.plans.layouts import number_rows
 
-    numbered = number_rows(CurrentData(spark, data_dir).curated_details(), "details")
+    numbered = number_rows(CurrentData.of(spark, data_dir).curated_details(), "details")
     return numbered.select("ROWNUM", *schemas.CHRONOLOGICAL_ORDER["details"])
 
 
@@ -344,7 +398,7 @@ def number_fatalities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Global chronological 1-based row number of every curated fatalities row."""
     from stormkeep.plans.layouts import number_rows
 
-    numbered = number_rows(CurrentData(spark, data_dir).curated_fatalities(), "fatalities")
+    numbered = number_rows(CurrentData.of(spark, data_dir).curated_fatalities(), "fatalities")
     return numbered.select("ROWNUM", *schemas.CHRONOLOGICAL_ORDER["fatalities"])
 
 
@@ -353,7 +407,7 @@ def _bucket_job(spark: SparkSession, data_dir: str, table: str, ids: list[str])
     from stormkeep.context import new_run_dir
     from stormkeep.plans.layouts import BUCKET_SIZES, Layouts, number_rows
 
-    cd = CurrentData(spark, data_dir)
+    cd = CurrentData.of(spark, data_dir)
     curated = cd.curated_details() if table == "details" else cd.curated_fatalities()
     layouts = Layouts(spark, new_run_dir(spark, f"buckets-{table}"))
     numbered = number_rows(curated, table)
@@ -396,7 +450,7 @@ def last_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     from stormkeep.plans.layouts import Layouts, number_rows, write_bucketed
 
     layouts = Layouts(spark, new_run_dir(spark, "last-rows"))
-    numbered = number_rows(CurrentData(spark, data_dir).curated_fatalities(), "fatalities")
+    numbered = number_rows(CurrentData.of(spark, data_dir).curated_fatalities(), "fatalities")
     write_bucketed(numbered, 2560, layouts.path("fatalities", "bucket_2560"))
     return (layouts.read("fatalities", "bucket_2560")
             .orderBy(F.desc("PARTN"), F.desc("ROWNUM")).limit(20)
@@ -407,7 +461,7 @@ def _built_layouts(spark: SparkSession, data_dir: str):
     from stormkeep.context import new_run_dir
     from stormkeep.plans.layouts import Layouts
 
-    cd = CurrentData(spark, data_dir)
+    cd = CurrentData.of(spark, data_dir)
     layouts = Layouts(spark, new_run_dir(spark, "layouts"))
     layouts.write("details", cd.curated_details())
     layouts.write("fatalities", cd.curated_fatalities())
@@ -450,7 +504,7 @@ def partition_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     from stormkeep.plans.layouts import Layouts, write_default
 
     layouts = Layouts(spark, new_run_dir(spark, "profile"))
-    write_default(CurrentData(spark, data_dir).curated_details(), layouts.path("details", "default"))
+    write_default(CurrentData.of(spark, data_dir).curated_details(), layouts.path("details", "default"))
     return an.partition_profile(layouts.read("details", "default"), "details/default")
 
 
@@ -460,7 +514,7 @@ def write_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     from stormkeep.plans.layouts import Layouts, write_by_year as write
 
     layouts = Layouts(spark, new_run_dir(spark, "by-year"))
-    write(CurrentData(spark, data_dir).curated_details(), layouts.path("details", "by_year"))
+    write(CurrentData.of(spark, data_dir).curated_details(), layouts.path("details", "by_year"))
     return layouts.read("details", "by_year").select(*schemas.CURATED_DETAILS_COLUMNS)
 
 
@@ -470,7 +524,7 @@ def write_curated_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
     from stormkeep.plans.layouts import Layouts, write_default
 
     layouts = Layouts(spark, new_run_dir(spark, "curated"))
-    write_default(CurrentData(spark, data_dir).curated_fatalities(), layouts.path("fatalities", "default"))
+    write_default(CurrentData.of(spark, data_dir).curated_fatalities(), layouts.path("fatalities", "default"))
     return layouts.read("fatalities", "default")
 
 
@@ -487,11 +541,11 @@ def export_casualty_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -- quality -------------------------------------------------------------------------
 def check_details_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
-    return CurrentData(spark, data_dir).release_rows("details").violations()
+    return CurrentData.of(spark, data_dir).release_rows("details").violations()
 
 
 def check_fatality_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
-    return CurrentData(spark, data_dir).release_rows("fatalities").violations()
+    return CurrentData.of(spark, data_dir).release_rows("fatalities").violations()
 
 
 def _file_counts(cd: CurrentData, table: str) -> DataFrame:
@@ -505,7 +559,7 @@ def _file_counts(cd: CurrentData, table: str) -> DataFrame:
 def reconcile_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per table: source rows of the current releases against stored,
     quarantined and repeated rows."""
-    cd = CurrentData(spark, data_dir)
+    cd = CurrentData.of(spark, data_dir)
     parts = []
     for table in schemas.LOADED_TABLES:
         sums = _file_counts(cd, table).agg(
@@ -527,7 +581,7 @@ def load_summary(spark: SparkSession, data_dir: str, start_year: int = 1950) ->
     """Per table: current releases planned, those with rows, those without."""
     from stormkeep.plans.loads import load_summary as summarise
 
-    cd = CurrentData(spark, data_dir, start_year)
+    cd = CurrentData.of(spark, data_dir, start_year)
     report = _file_counts(cd, "details").unionByName(_file_counts(cd, "fatalities"))
     return summarise(report).select("table_name", "planned", "loaded", "empty")
 
@@ -537,7 +591,7 @@ def count_snapshot(spark: SparkSession, data_dir: str, year: int = 2025) -> Data
     year by year-month text; each snapshot is persisted as it is taken."""
     from stormkeep.context import new_run_dir
 
-    cd = CurrentData(spark, data_dir)
+    cd = CurrentData.of(spark, data_dir)
     root = new_run_dir(spark, "snapshot")
     d = cd.loaded("details", ["BEGIN_YEARMONTH"])
     f = cd.loaded("fatalities", ["FAT_YEARMONTH"])
@@ -555,19 +609,24 @@ def count_snapshot(spark: SparkSession, data_dir: str, year: int = 2025) -> Data
 
 def delete_year(spark: SparkSession, data_dir: str, year: int = 2025) -> DataFrame:
     """Loaded details without the calendar year ``year`` of their year-month."""
-    d = CurrentData(spark, data_dir).loaded("details", ["BEGIN_YEARMONTH"])
+    d = CurrentData.of(spark, data_dir).loaded("details", ["BEGIN_YEARMONTH"])
     return an.delete_year(d, "BEGIN_YEARMONTH", year).select("data_year", "EVENT_ID", "BEGIN_YEARMONTH")
 
 
-def replace_year(spark: SparkSession, data_dir: str, year: int = 2025) -> DataFrame:
-    """Delete a calendar year from the loaded details, then append the
-    validated rows of the year's latest landing release (not an upsert)."""
-    cd = CurrentData(spark, data_dir)
+def replace_year(spark: SparkSession, data_dir: str, year: int = 2025,
+                 release: str | None = None) -> DataFrame:
+    """Delete a calendar year from the loaded details, then append the validated
+    rows of the file ``release`` (default: the year's latest landed release). Not
+    an upsert: an event of the release that is stored under another year stays."""
+    cd = CurrentData.of(spark, data_dir)
     kept = an.delete_year(cd.loaded("details", ["BEGIN_YEARMONTH"]), "BEGIN_YEARMONTH", year)
-    landing = cd.selected.where(
-        (F.col("table_name") == "details") & (F.col("zone") == lake.LANDING_ZONE) & (F.col("data_year") == year))
-    release = rel.latest_releases(landing)
-    incoming = cd.release_rows("details", release).loaded(["BEGIN_YEARMONTH"])
+    files = cd.selected.where(F.col("table_name") == "details")
+    if release is None:
+        files = rel.latest_releases(files.where(
+            (F.col("zone") == lake.LANDING_ZONE) & (F.col("data_year") == year)))
+    else:
+        files = files.where(F.col("path") == release)
+    incoming = cd.release_rows("details", files).loaded(["BEGIN_YEARMONTH"])
     cols = ["source_file", "EVENT_ID", "BEGIN_YEARMONTH"]
     return kept.select(*cols).unionByName(incoming.select(*cols))
 
@@ -585,14 +644,14 @@ def initial_load(spark: SparkSession, data_dir: str, start_year: int = 1950) ->
     ``start_year``; one row per current release with its row accounting."""
     from stormkeep.plans import loads
 
-    return loads.initial_load(_store(spark, "initial-load"), CurrentData(spark, data_dir, start_year))
+    return loads.initial_load(_store(spark, "initial-load"), CurrentData.of(spark, data_dir, start_year))
 
 
 def _seeded(spark: SparkSession, data_dir: str, label: str):
     from stormkeep.plans import loads
 
     store = _store(spark, label)
-    cd = CurrentData(spark, data_dir)
+    cd = CurrentData.of(spark, data_dir)
     loads.seed_accepted(store, cd)
     return store, cd
 
@@ -644,11 +703,27 @@ def apply_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     return loads.apply_landing(store, cd)
 
 
+def refresh_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply every landed file to the accepted state and report, from the stored
+    tables, each year's figures before and after."""
+    from stormkeep.plans import loads
+
+    store, cd = _seeded(spark, data_dir, "refresh-report")
+    return loads.refresh_report(store, cd)
+
+
+def store_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every release that the store has held per table and data year, in order."""
+    from stormkeep.plans import loads
+
+    return loads.store_history(_store(spark, "history"), CurrentData.of(spark, data_dir))
+
+
 def quarantine_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row of the current releases left out by validation, each copy on
     its own: table, data year, file, reason ('null_key' or 'duplicate_key')
     and the key values."""
-    cd = CurrentData(spark, data_dir)
+    cd = CurrentData.of(spark, data_dir)
     parts = []
     for table in schemas.LOADED_TABLES:
         q = cd.release_rows(table).quarantine()

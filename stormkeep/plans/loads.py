@@ -19,9 +19,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stormkeep import schemas
-from stormkeep.operators import releases as rel
+from stormkeep.operators import insights, releases as rel
 from stormkeep.operators.validation import ReleaseRows
-from stormkeep.plans.current import CurrentData
+from stormkeep.plans.current import CurrentData, StoredData
 from stormkeep.plans.store import Store
 from stormkeep.sources.lake import ACCEPTED_ZONE, LANDING_ZONE
 
@@ -85,7 +85,8 @@ def initial_load(store: Store, current: CurrentData) -> DataFrame:
     reconcile.write.mode("overwrite").parquet(f"{store.root}/reports/run={run_id}/reconcile")
     load_summary(written).write.mode("overwrite").parquet(f"{store.root}/reports/run={run_id}/summary")
     last = _last_year(current)
-    coverage = rel.year_coverage(current.selected, current.start_year, last)
+    accepted = manifests[0].unionByName(manifests[1]).withColumn("zone", F.lit(ACCEPTED_ZONE))
+    coverage = rel.year_coverage(accepted, current.start_year, last)
     coverage.write.mode("overwrite").parquet(f"{store.root}/reports/run={run_id}/coverage")
     rel.coverage_totals(store.spark.read.parquet(f"{store.root}/reports/run={run_id}/coverage"),
                         current.start_year, last).write.mode("overwrite").parquet(
@@ -270,3 +271,32 @@ def apply_landing(store: Store, current: CurrentData) -> DataFrame:
     audit = f"{store.root}/audit/landing-{store.new_run_id()}"
     result.write.mode("overwrite").parquet(audit)
     return store.spark.read.parquet(audit)
+
+
+def refresh_report(store: Store, current: CurrentData) -> DataFrame:
+    """Apply every landed file; each year's figures before and after, both
+    answered from the stored tables and kept in the store's reports."""
+    stored, root = StoredData(store, current.tables), f"{store.root}/reports/run={store.new_run_id()}"
+
+    def figures(state: str) -> DataFrame:
+        path = f"{root}/{state}"
+        insights.yearly_figures(stored.curated_details(), stored.curated_fatalities()).write.parquet(path)
+        return store.spark.read.parquet(path)
+
+    before = figures("before")
+    apply_landing(store, current)
+    return insights.compare_figures(before, figures("after"))
+
+
+def store_history(store: Store, current: CurrentData) -> DataFrame:
+    """Every release held per table and data year when landed files are applied one
+    by one, with its validated rows. One manifest version is written for the first
+    load and one for each refresh; a rerun writes the same versions again."""
+    held = insights.held_releases(current.selected, current.listing)
+    (insights.manifest_versions(held).repartition("version").write.mode("overwrite")
+     .partitionBy("version").parquet(store.manifest_root()))
+    rows = [current.release_rows(table, held.where(F.col("table_name") == table)).loaded([])
+            .groupBy(F.col("source_file").alias("path")).agg(F.count(F.lit(1)).alias("stored_rows"))
+            for table in TABLES]
+    return held.join(rows[0].unionByName(rows[1]), "path", "left").fillna(0, ["stored_rows"]).select(
+        "table_name", "data_year", "seq", "path", "created", "modified", "action", "stored_rows", "is_current")

@@ -98,6 +98,7 @@ INDEX_PAGES_SCHEMA = struct_of(
     [("page_id", L), ("url", S), ("fetched_at", T.TimestampType()), ("html", S)]
 )
 EVENT_TYPES_SCHEMA = struct_of([("event_type", S), ("cz_designator", S)])
+DETAILS_TEXT_SCHEMA = struct_of([("record_id", L), SOURCE_FILE, ("record", S)])
 CORRECTIONS_SCHEMA = struct_of([("EVENT_ID", L), ("FATALITY_DATE", S)])
 
 MANIFEST_SCHEMA = struct_of([

@@ -24,6 +24,7 @@ TABLE_SCHEMAS = {
     "index_pages": schemas.INDEX_PAGES_SCHEMA,
     "event_types": schemas.EVENT_TYPES_SCHEMA,
     "fatality_corrections": schemas.CORRECTIONS_SCHEMA,
+    "details_text": schemas.DETAILS_TEXT_SCHEMA,
 }
 
 ROWS_TABLE = {"details": "storm_details", "fatalities": "storm_fatalities"}
@@ -76,3 +77,7 @@ class SourceTables:
     @property
     def corrections(self) -> DataFrame:
         return self.table("fatality_corrections")
+
+    @property
+    def details_text(self) -> DataFrame:
+        return self.table("details_text")
