@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from stormkeep import context
 from stormkeep.llm.components import components
+from stormkeep.llm.frames import row_key, unused
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 3
@@ -159,6 +160,20 @@ def near_links(fingerprints: DataFrame, distance: int = MAX_DISTANCE,
     return sent.groupBy("bucket").applyInPandas(link, "a bigint, b bigint")
 
 
+def _grouped(documents: DataFrame, place: Column, shingle: int, distance: int, text_column: str = "text") -> DataFrame:
+    """``place``, ``fingerprint`` of every row, and the ``least`` place in its group of near duplicates."""
+    marked = context.cut_lineage(documents.select(
+        place.alias("place"), fingerprint_column(F.col(text_column), shingle).alias("fingerprint")))
+    first = marked.groupBy("fingerprint").agg(F.min("place").alias("first"))
+    first = context.cut_lineage(first)
+    groups = components(near_links(first.select("fingerprint"), distance))
+    labelled = first.join(groups, first.fingerprint == groups.node, "left").select(
+        "fingerprint", "first", F.coalesce("component", "fingerprint").alias("label"))
+    smallest = labelled.groupBy("label").agg(F.min("first").alias("least"))
+    return (marked.join(labelled.join(smallest, "label").select("fingerprint", "least"), "fingerprint")
+            .select("place", "fingerprint", "least"))
+
+
 def near_duplicates(documents: DataFrame, shingle: int = SHINGLE_WORDS, distance: int = MAX_DISTANCE,
                     id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Groups of near duplicates: ``doc_id``, ``fingerprint`` (signed), ``component_id``.
@@ -168,28 +183,20 @@ def near_duplicates(documents: DataFrame, shingle: int = SHINGLE_WORDS, distance
     empty texts have fingerprint 0 and link like any other. A null id is never the
     smallest unless a group has no other. No rows give no rows.
     """
-    marked = context.cut_lineage(documents.select(
-        F.col(id_column).alias("doc_id"),
-        fingerprint_column(F.col(text_column), shingle).alias("fingerprint")))
-    least = marked.groupBy("fingerprint").agg(F.min("doc_id").alias("least"))
-    least = context.cut_lineage(least)
-    groups = components(near_links(least.select("fingerprint"), distance))
-    labelled = least.join(groups, least.fingerprint == groups.node, "left").select(
-        "fingerprint", "least", F.coalesce("component", "fingerprint").alias("label"))
-    smallest = labelled.groupBy("label").agg(F.min("least").alias("component_id"))
-    return (marked.join(labelled.join(smallest, "label").select("fingerprint", "component_id"), "fingerprint")
-            .select("doc_id", "fingerprint", "component_id"))
+    groups = _grouped(documents, F.col(id_column), shingle, distance, text_column)
+    return groups.toDF("doc_id", "fingerprint", "component_id")
 
 
 def keep_one_each(documents: DataFrame, shingle: int = SHINGLE_WORDS, distance: int = MAX_DISTANCE) -> DataFrame:
     """``documents`` with the one of smallest ``doc_id`` of each group of near duplicates.
 
-    Rows without an id stay. Of rows that repeat an id, one stays.
+    A row without an id stays only where its group has no id. Different texts under
+    one id are judged apart. Of rows that repeat both id and text, one stays.
     """
-    groups = near_duplicates(documents, shingle, distance)
-    others = groups.where("doc_id <> component_id").select("doc_id").distinct()
-    kept = documents.join(others, "doc_id", "left_anti").select(documents.columns)
-    repeated = groups.where("doc_id = component_id").groupBy("doc_id").count().where("count > 1")
-    if repeated.isEmpty():
-        return kept
-    return kept.where("doc_id is not null").dropDuplicates(["doc_id"]).union(kept.where("doc_id is null"))
+    key, name = row_key(F.col("doc_id"), F.col("text")), unused(documents, "row")
+    groups = _grouped(documents, F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", key.alias("key")), shingle, distance)
+    groups = groups.select(F.col("place.key").alias(name), (F.col("place.key") == F.col("least.key")).alias("stays"))
+    kept = documents.withColumn(name, key).join(groups.where("not stays").select(name).distinct(), name, "left_anti")
+    if not groups.where("stays").groupBy(name).count().where("count > 1").isEmpty():
+        kept = kept.dropDuplicates([name])
+    return kept.select(documents.columns)

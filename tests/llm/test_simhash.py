@@ -111,4 +111,13 @@ def test_no_rows_and_repeated_or_missing_ids(spark):
     docs = spark.createDataFrame([(1, "a b c d"), (1, "a b c d"), (None, "a b c d"), (2, "A b c d"), (3, None)], schema)
     assert simhash.near_duplicates(docs).count() == 5
     assert sorted(simhash.keep_one_each(docs).collect(), key=str) == sorted(
-        spark.createDataFrame([(1, "a b c d"), (None, "a b c d"), (3, None)], schema).collect(), key=str)
+        spark.createDataFrame([(1, "a b c d"), (3, None)], schema).collect(), key=str)
+
+
+def test_every_group_keeps_one_row(documents):
+    """Id 5 has three texts: a copy of an earlier one, the first of its group, and one of its own."""
+    rows = [(1, "a b c d"), (5, "A b c d"), (5, "one two three four"), (7, "One two three four"), (5, "quite another text here"),
+            (None, "nobody knows whose this is"), (None, "Nobody knows whose this is"), (None, "a b c D")]
+    kept = simhash.keep_one_each(documents(rows))
+    left = sorted((str(r.doc_id), r.text.lower()) for r in kept.collect())
+    assert left == [("1", "a b c d"), ("5", "one two three four"), ("5", "quite another text here"), ("None", "nobody knows whose this is")]
