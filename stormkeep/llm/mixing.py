@@ -60,16 +60,22 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS, share
 
 def mix(documents: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: float = SHARE,
         most_copies: float = MOST_COPIES, seed: int = 1, id_column: str = "doc_id",
-        text_column: str = "text", source_column: str = "source") -> DataFrame:
+        text_column: str = "text", source_column: str = "source", row_column: str | None = None) -> DataFrame:
     """``doc_id``, ``source``, ``size``, ``source_size``, ``target`` and ``copies`` of every document.
 
     ``size`` counts words, ``copies`` is how often the mix takes the document. The
     same rows and seed give the same result, however they are partitioned. A null
     source is a source of its own. Null and empty texts have size 0 and are taken
-    like others. Rows that repeat an id are chosen one by one.
+    like others. Rows that repeat an id are chosen one by one. A ``row_column`` of
+    hashes that tell the rows apart is returned too, as ``row``; it orders rows
+    whose ids do not.
     """
+    block, row = F.xxhash64(id_column), []
+    if row_column:
+        block, row = F.when(F.col(id_column).isNull(), F.col(row_column)).otherwise(block), ["row"]
     rows = documents.select(F.col(id_column).alias("doc_id"), F.col(source_column).cast("string").alias("source"),
-                            word_count(F.col(text_column)).alias("size"), F.xxhash64(id_column).alias("block"))
+                            word_count(F.col(text_column)).alias("size"), block.alias("block"),
+                            *(F.col(row_column).alias(r) for r in row))
     rows = context.cut_lineage(rows)
     runs = rows.groupBy("source", "size").agg(F.count("*").alias("run"))
     targets = source_targets(runs.groupBy("source").agg(F.sum(F.col("size") * F.col("run")).alias("source_size")),
@@ -79,31 +85,35 @@ def mix(documents: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: float
         F.col("source").alias("_source"), F.col("size").alias("_size"), F.ceil(F.col("run") / BLOCK_ROWS).alias("blocks"))
     same = F.col("source").eqNullSafe(F.col("_source")) & (F.col("size") == F.col("_size"))
     rows = rows.join(split, same, "left").select(
-        "doc_id", "source", "size", F.pmod("block", F.coalesce("blocks", F.lit(1))).alias("block"))
+        "doc_id", "source", "size", F.pmod("block", F.coalesce("blocks", F.lit(1))).alias("block"), *row)
     before = Window.partitionBy("source").orderBy("size", "block").rowsBetween(Window.unboundedPreceding, -1)
     counts = rows.groupBy("source", "size", "block").agg(F.count("*").alias("n"))
     starts = counts.withColumn("start", F.coalesce(F.sum("n").over(before), F.lit(0)))
     starts = (starts.toDF("_source", "_size", "_block", "n", "start")
               .join(targets, F.col("source").eqNullSafe(F.col("_source"))).drop("source"))
-    inside = Window.partitionBy("source", "size", "block").orderBy("doc_id")
+    inside = Window.partitionBy("source", "size", "block").orderBy("doc_id", *row)
     placed = (rows.withColumn("place", F.row_number().over(inside) - 1)
               .join(starts, same & (F.col("block") == F.col("_block")))
               .withColumn("place", F.col("start") + F.col("place")))
     rate = F.coalesce(F.try_divide(F.col("target"), F.col("source_size")), F.lit(0.0))
     offset = F.pmod(F.xxhash64("source", F.lit(seed)), F.lit(1 << 30)) / F.lit(float(1 << 30))
     crossed = F.floor((F.col("place") + 1) * rate + offset) - F.floor(F.col("place") * rate + offset)
-    return placed.select("doc_id", "source", "size", "source_size", "target", crossed.cast("bigint").alias("copies"))
+    return placed.select("doc_id", "source", "size", "source_size", "target", crossed.cast("bigint").alias("copies"), *row)
 
 
 def draw(documents: DataFrame, **options) -> DataFrame:
     """The mix itself: rows of ``documents``, each as often as ``mix`` takes it.
 
-    Rows without an id are not in the mix. Rows that repeat an id are taken as often,
-    all together, as all of them were chosen.
+    Rows with and without an id are told apart by a hash of all their columns. Rows
+    that are alike in every column are taken as often, all together, as all of them
+    were chosen.
     """
-    chosen = mix(documents, **options).where("copies > 0").groupBy("doc_id").agg(F.sum("copies").alias("copies"))
-    once = documents.groupBy("doc_id").count().where("count > 1")
-    if not once.isEmpty():
-        documents = documents.dropDuplicates(["doc_id"])
-    taken = documents.join(chosen.toDF("doc_id", unused(documents, "copies")), "doc_id")
-    return taken.withColumn("_", F.explode(F.sequence(F.lit(1), F.col(taken.columns[-1])))).select(documents.columns)
+    row, copies = unused(documents, "row"), unused(documents, "copies")
+    known = [F.col(name) for name, kind in documents.dtypes if "map<" not in kind]  # maps have no hash
+    marked = documents.withColumn(row, F.xxhash64(*known, *(c.isNull() for c in known)))
+    chosen = context.cut_lineage(mix(marked, row_column=row, **options).groupBy("row").agg(
+        F.sum("copies").alias("copies"), F.count("*").alias("n")).where("copies > 0"))
+    if not chosen.where("n > 1").isEmpty():
+        marked = marked.dropDuplicates([row])
+    taken = marked.join(chosen.select(F.col("row").alias(row), F.col("copies").alias(copies)), row)
+    return taken.withColumn("_", F.explode(F.sequence(F.lit(1), F.col(copies)))).select(documents.columns)

@@ -52,3 +52,15 @@ def test_taken_words_come_near_the_targets(documents):
     assert drawn.columns == docs.columns
     assert drawn.count() == sum(r["copies"] for r in mixing.mix(documents(rows)).collect())
     assert mixing.mix(documents([])).count() == 0 and mixing.draw(documents([])).count() == 0
+
+
+def test_every_chosen_row_is_drawn(documents):
+    """Rows without an id and different texts under one id are drawn like any other."""
+    rows = [(None, f"text {i}", "a") for i in range(700)] + [(7, f"again {i}", "b") for i in range(40)]
+    rows += [(100 + i, f"own {i}", "c") for i in range(300)] + [(None, "alike in all", "c")] * 5
+    docs = documents(rows)
+    chosen, drawn = mixing.mix(docs, share=2.0).collect(), mixing.draw(docs, share=2.0).collect()
+    assert all(r["copies"] == 2 for r in chosen)
+    assert sorted((str(r.doc_id), r.text, r.source) for r in drawn) == sorted((str(i), t, s) for i, t, s in rows * 2)
+    some = [sorted(map(str, mixing.draw(d, share=0.7).collect())) for d in (docs, docs.repartition(7))]
+    assert some[0] == some[1] and len(some[0]) == sum(r["copies"] for r in mixing.mix(docs, share=0.7).collect())
