@@ -9,7 +9,9 @@ its core; an enclosing ``article`` or ``main`` element ends the climb.
 
 Elements that are never part of the text (scripts, menus, forms, adverts,
 reader comments) are left out before, by tag and by the words of their class,
-id and role.
+id and role. Such a word may also stand on a frame around the whole page. So an
+element stays if it holds the longest ``article`` or ``main`` element or most of
+the text; pages where that is so are read once more.
 """
 
 from __future__ import annotations
@@ -31,6 +33,8 @@ BLOCKS = frozenset(
 NO_TEXT = frozenset(
     "aside audio button canvas datalist dialog footer form head iframe input label math menu nav noscript object "
     "option script search select style svg template textarea title video".split())
+# Elements whose text nobody reads as part of a page.
+UNREAD = frozenset("button canvas datalist head iframe math object option script select style svg template textarea title".split())
 # Words of class, id or role that mark what is around an article.
 AROUND = frozenset(
     "ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs complementary consent contentinfo "
@@ -44,6 +48,11 @@ ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}
 _NAME = re.compile(r"[a-z]+")
 
 
+def _names(attributes: list[tuple[str, str | None]]) -> set[str]:
+    values = dict(attributes)
+    return set(_NAME.findall(" ".join(values.get(k) or "" for k in ("class", "id", "role")).lower()))
+
+
 def _is_around(tag: str, attributes: list[tuple[str, str | None]], in_article: bool) -> bool:
     if tag in NO_TEXT or tag == "header" and not in_article:
         return True
@@ -52,29 +61,59 @@ def _is_around(tag: str, attributes: list[tuple[str, str | None]], in_article: b
     values = dict(attributes)
     if "hidden" in values or (values.get("aria-hidden") or "").lower() == "true":
         return True
-    names = set(_NAME.findall(" ".join(values.get(k) or "" for k in ("class", "id", "role")).lower()))
+    names = _names(attributes)
     return bool(names & ALWAYS_AROUND or names & AROUND and not names & WITHIN and tag != "article")
 
 
 class _Element:
-    __slots__ = ("tag", "parent", "first", "last", "chars", "tags", "link_chars", "link_tags", "total")
+    __slots__ = ("tag", "parent", "first", "last", "chars", "tags", "link_chars", "link_tags", "total",
+                 "number", "read", "is_around", "in_comments")
 
     def __init__(self, tag: str, parent: _Element | None, first: int):
         self.tag, self.parent, self.first, self.last = tag, parent, first, None
         self.chars = self.tags = self.link_chars = self.link_tags = 0
         self.total = 0.0  # sum of the children's densities
+        self.number = self.read = 0  # place among all start tags; characters in it, also where it is left out
+        self.is_around, self.in_comments = False, parent is not None and parent.in_comments
 
 
 class _Page(HTMLParser):
     """Elements of a page with their text counts, and its text in blocks."""
 
-    def __init__(self):
+    def __init__(self, html: str, stay: frozenset[int] = frozenset()):
+        """Read ``html``; elements whose numbers are in ``stay`` are not left out."""
         super().__init__(convert_charrefs=True)
+        self.stay, self.started = stay, 0
+        self.left_out: list[_Element] = []
+        self.framed: list[_Element] = []  # article and main elements within what is left out
+        self.longest = 0  # characters of the longest article or main element that is not
         self.root = _Element("", None, 0)
         self.elements, self.open = [self.root], [self.root]
         self.blocks: list[list[str]] = [[]]
         self.around = 0  # number of open elements from the outermost one that is left out
         self.links = self.articles = 0
+        self.feed(html)
+        self.close()
+        while len(self.open) > 1:
+            self._close()
+        self.root.last = len(self.blocks)
+
+    def wrongly_left_out(self) -> frozenset[int]:
+        """Numbers of the elements left out that hold the longest article or most of the text.
+
+        Comments can be longer than what they are about, so they count only on pages
+        without other text.
+        """
+        alone = not any(e.chars for e in self.elements)
+        found = {e.number for e in self.left_out if 2 * e.read > self.root.read and (alone or not e.in_comments)}
+        framed = [e for e in self.framed if alone or not e.in_comments]
+        e = max(framed, key=lambda e: e.read, default=None)
+        if e is not None and e.read > self.longest:
+            while e is not None:
+                if e.is_around:
+                    found.add(e.number)
+                e = e.parent
+        return frozenset(found)
 
     def _break(self) -> None:
         if self.blocks[-1]:
@@ -93,8 +132,17 @@ class _Page(HTMLParser):
             return
         element = _Element(tag, self.open[-1], len(self.blocks) - 1)
         self.open.append(element)
-        if self.around or _is_around(tag, attributes, self.articles > 0):
+        self.started += 1
+        element.number = self.started
+        if self.started not in self.stay and _is_around(tag, attributes, self.articles > 0):
+            element.is_around = True
+            element.in_comments |= bool(attributes and _names(attributes) & ALWAYS_AROUND)
+            if tag not in UNREAD:
+                self.left_out.append(element)
+        if self.around or element.is_around:
             self.around += 1
+            if tag in ("article", "main"):
+                self.framed.append(element)
             return
         self.elements.append(element)
         element.tags = 1
@@ -116,10 +164,15 @@ class _Page(HTMLParser):
         else:
             self.links -= element.tag == "a"
             self.articles -= element.tag == "article"
-        element.last = len(self.blocks)
+            if element.tag in ("article", "main"):
+                self.longest = max(self.longest, element.read)
+        element.parent.read += element.read
+        element.last = len(self.blocks) - (not self.blocks[-1])  # an empty block belongs to what follows
         return element.tag
 
     def handle_data(self, data: str) -> None:
+        if self.open[-1].tag not in UNREAD:
+            self.open[-1].read += len(data.strip())
         if self.around or not data.strip():
             if not self.around and self.blocks[-1]:
                 self.blocks[-1].append(" ")
@@ -145,12 +198,10 @@ def main_text(html: str | None) -> str:
 
     Null, empty and textless pages give an empty text.
     """
-    page = _Page()
-    page.feed(html or "")
-    page.close()
-    while len(page.open) > 1:
-        page._close()
-    page.root.last = len(page.blocks)
+    page = _Page(html or "")
+    stay = page.wrongly_left_out()
+    if stay:
+        page = _Page(html or "", stay)
     for e in reversed(page.elements[1:]):  # children come after their parents
         up = e.parent
         up.chars, up.tags = up.chars + e.chars, up.tags + e.tags

@@ -20,6 +20,11 @@ AFTER = ["<section id=comments><p>I like this very much, and say so at length, a
     "<body>" + "".join(AROUND) + f"<div><div class=post>{ARTICLE}</div></div>" + "".join(AFTER),
     f"<article>{ARTICLE}{''.join(AROUND + AFTER)}</article>",
     ARTICLE,
+    f"<body><div class='container has-sidebar'><article>{ARTICLE}</article>{''.join(AROUND + AFTER)}</div>",
+    f"<body><form action=/><div class=menu-open>{''.join(AROUND)}<div>{ARTICLE}</div></div>{''.join(AFTER)}</form>",
+    f"<body><main><article>{ARTICLE}</article><aside class=related><article>Another one.</article></aside></main>",
+    f"<body><article>{ARTICLE}</article><div>Copyright</div><p>Imprint</p>",
+    f"<body><article>{ARTICLE}</article>" + "<section id=comments><article><p>I say so at length.</p></article></section>" * 90,
 ])
 def test_article(page):
     assert extraction.main_text(page) == WANTED
