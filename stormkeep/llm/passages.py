@@ -1,6 +1,7 @@
 """Passages that repeat across documents, by sliding spans of sentences.
 
-Every run of several consecutive sentences is hashed. A hash that occurs more
+Every run of several consecutive sentences is hashed; where sentences are short,
+as in lists and tables, a run takes in more of them. A hash that occurs more
 than once marks a repeated span; all its occurrences but the first are cut out
 of their documents, sentence by sentence.
 
@@ -13,6 +14,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from itertools import accumulate
 from zlib import crc32
 
 import pandas as pd
@@ -24,7 +26,7 @@ from stormkeep import context
 from stormkeep.llm import frames
 
 RUN = 3  # consecutive sentences that make a span
-MIN_WORDS = 12  # spans of fewer words may repeat by chance
+MIN_WORDS = 12  # spans of fewer words may repeat by chance, so they are extended
 LONG_SENTENCE = 12  # words beyond which a sentence is cut further
 
 _SENTENCE = re.compile(r"[^.!?\n]+[.!?\s]*|[.!?\s]+")
@@ -49,19 +51,40 @@ def sentences(text: str) -> list[tuple[int, int, int]]:
     return found
 
 
+def _runs(words: list[int], run: int, min_words: int) -> set[tuple[int, int]]:
+    """First and last place of the shortest runs with sentences and words enough, from
+    every sentence on and up to every sentence. Together they cover any longer run."""
+    total, found, start, end = [0, *accumulate(words)], set(), 0, 0
+    for first in range(len(words) - run + 1):
+        end = max(end, first + run)
+        while end < len(words) and total[end] - total[first] < min_words:
+            end += 1
+        if total[end] - total[first] < min_words:
+            break
+        found.add((first, end - 1))
+    for last in range(run - 1, len(words)):
+        while start + run <= last and total[last + 1] - total[start + 1] >= min_words:
+            start += 1
+        if total[last + 1] - total[start] >= min_words:
+            found.add((start, last))
+    return found
+
+
 def spans(text: str | None, run: int = RUN, min_words: int = MIN_WORDS) -> list[dict]:
-    """``hash``, ``start`` and ``end`` of every run of sentences with words enough.
+    """``hash``, ``start`` and ``end`` of runs of ``run`` sentences, or of as many more as
+    it takes to have ``min_words`` words.
 
     Case and white space make no difference.
     """
     text = text or ""
     cut = [s for s in sentences(text) if s[2]]
     digests = [xxhash.xxh64_digest(" ".join(text[a:b].lower().split()).encode("utf-8", "replace")) for a, b, _ in cut]
+    # A sentence that starts within a word, as after the point of 0.12, does not count it again.
+    words = [n - (a > 0 and not text[a - 1].isspace() and not text[a].isspace()) for a, _, n in cut]
     found = []
-    for i in range(len(cut) - run + 1):
-        if sum(n for _, _, n in cut[i:i + run]) >= min_words:
-            value = xxhash.xxh64_intdigest(b"".join(digests[i:i + run]))
-            found.append({"hash": value - (1 << 63), "start": cut[i][0], "end": cut[i + run - 1][1]})
+    for i, j in sorted(_runs(words, run, min_words)):
+        value = xxhash.xxh64_intdigest(b"".join(digests[i:j + 1]))
+        found.append({"hash": value - (1 << 63), "start": cut[i][0], "end": cut[j][1]})
     return found
 
 

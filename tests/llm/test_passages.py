@@ -38,3 +38,17 @@ def test_repeats_go_and_first_occurrence_stays(documents):
     assert left[15].strip() == own[7]
     assert left[1] is None and left[2] == "" and left[3] == " \n\t " and left[4] == "same again"
     assert passages.remove_repeats(documents([])).count() == 0
+
+
+def test_passages_of_short_sentences_are_covered_whole():
+    """Lists, dialogue and number tables: all of a shared passage is in spans that both texts have."""
+    rng = random.Random(3)
+    menu = "".join(f"{rng.choice(['hot', 'cold'])} dish{i}\n" for i in range(9))
+    table = " ".join(f"0.{rng.randrange(10**6)}" for _ in range(20)) + "\n"
+    uneven = "One two three four five. Six seven eight nine ten. Up we all go now. Yes. No.\n"
+    for passage in (menu, table, uneven):
+        texts = [f"{prose(rng, 2)}\n{passage}{prose(rng, 2)}" for _ in range(2)]
+        hashes = [{s["hash"] for s in passages.spans(t)} for t in texts]
+        shared = [s for s in passages.spans(texts[1]) if s["hash"] in hashes[0]]
+        assert passages.without(texts[1], shared) == texts[1].replace(passage, "")
+    assert passages.spans("Yes. No. Yes. No.") == [] and passages.spans("0.1 0.2 0.3 0.4 0.5 0.6 0.7") == []
