@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stormkeep.llm import contamination, extraction, lines, mixing, neighbours, passages, personal, quality, simhash, toxicity
+from stormkeep.llm import (bytepairs, contamination, extraction, lines, mixing, neighbours, passages, personal, quality,
+                           simhash, toxicity, vocabulary)
 from stormkeep.llm.frames import table
 
 
@@ -83,3 +84,15 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's fingerprint and its group of near duplicates."""
     groups = simhash.near_duplicates(table(spark, data_dir, "documents"))
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def token_ids(spark: SparkSession, data_dir: str, tokenizers: str | None = None) -> DataFrame:
+    """Each document as byte-level BPE tokens, and what the tokens decode to, as digests.
+
+    ``tokenizers`` is the folder of vocabulary files; by default the environment names it.
+    """
+    ranks = vocabulary.read_ranks(f"{vocabulary.folder(tokenizers)}/byte_bpe_multi_50k.tiktoken")
+    decoded = bytepairs.decode(bytepairs.encode(table(spark, data_dir, "documents"), ranks), ranks)
+    listed = F.array_join(F.col("ids").cast("array<string>"), ",").cast("binary")
+    return decoded.select("doc_id", F.size("ids").cast("bigint").alias("n_tokens"), F.sha2(listed, 256).alias("ids_sha256"),
+                          F.sha2("decoded", 256).alias("decoded_sha256"))
