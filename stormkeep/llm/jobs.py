@@ -12,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stormkeep.llm import (bytepairs, contamination, extraction, lines, mixing, neighbours, passages, personal, quality,
-                           simhash, toxicity, vocabulary)
+from stormkeep.llm import (alignment, bytepairs, contamination, extraction, lines, mixing, neighbours, passages, personal,
+                           quality, simhash, toxicity, vocabulary)
 from stormkeep.llm.frames import table
 
 
@@ -96,3 +96,15 @@ def token_ids(spark: SparkSession, data_dir: str, tokenizers: str | None = None)
     listed = F.array_join(F.col("ids").cast("array<string>"), ",").cast("binary")
     return decoded.select("doc_id", F.size("ids").cast("bigint").alias("n_tokens"), F.sha2(listed, 256).alias("ids_sha256"),
                           F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def token_alignment(spark: SparkSession, data_dir: str, tokenizers: str | None = None) -> DataFrame:
+    """How a byte-level and a piece vocabulary cut each document, and how usual their links are.
+
+    ``tokenizers`` is the folder of vocabulary files; by default the environment names it.
+    """
+    folder = vocabulary.folder(tokenizers)
+    with open(f"{folder}/piece_bpe_32k.model", "rb") as model:
+        aligned = alignment.align(table(spark, data_dir, "documents"), vocabulary.read_merges(f"{folder}/byte_bpe_50k.json"),
+                                  model.read(), digest=True)
+    return aligned.withColumnRenamed("groups", "groups_sha256")

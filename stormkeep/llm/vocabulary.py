@@ -67,7 +67,7 @@ def joined(parts: pa.Array, places: np.ndarray) -> tuple[memoryview, np.ndarray]
     taken = parts.cast(pa.large_binary()).take(pa.array(places))
     _, offsets, data = taken.buffers()
     bounds = np.frombuffer(offsets, np.int64, len(taken) + 1, taken.offset * 8) if len(taken) else np.zeros(1, np.int64)
-    return memoryview(data) if data is not None else memoryview(b""), bounds
+    return memoryview(data or b"").cast("B"), bounds
 
 
 class Splitter:
