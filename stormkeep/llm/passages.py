@@ -18,9 +18,11 @@ from itertools import accumulate
 from zlib import crc32
 
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from stormkeep import context
 from stormkeep.llm import frames
@@ -28,6 +30,7 @@ from stormkeep.llm import frames
 RUN = 3  # consecutive sentences that make a span
 MIN_WORDS = 12  # spans of fewer words may repeat by chance, so they are extended
 LONG_SENTENCE = 12  # words beyond which a sentence is cut further
+PIECE = 50_000  # spans that a task holds at once
 
 _SENTENCE = re.compile(r"[^.!?\n]+[.!?\s]*|[.!?\s]+")
 _WORD = re.compile(r"\S+\s*")
@@ -70,9 +73,9 @@ def _runs(words: list[int], run: int, min_words: int) -> set[tuple[int, int]]:
     return found
 
 
-def spans(text: str | None, run: int = RUN, min_words: int = MIN_WORDS) -> list[dict]:
-    """``hash``, ``start`` and ``end`` of runs of ``run`` sentences, or of as many more as
-    it takes to have ``min_words`` words.
+def spans(text: str | None, run: int = RUN, min_words: int = MIN_WORDS) -> list[tuple[int, int, int]]:
+    """Hash, start and end of runs of ``run`` sentences, or of as many more as it takes to
+    have ``min_words`` words.
 
     Case and white space make no difference.
     """
@@ -81,20 +84,26 @@ def spans(text: str | None, run: int = RUN, min_words: int = MIN_WORDS) -> list[
     digests = [xxhash.xxh64_digest(" ".join(text[a:b].lower().split()).encode("utf-8", "replace")) for a, b, _ in cut]
     # A sentence that starts within a word, as after the point of 0.12, does not count it again.
     words = [n - (a > 0 and not text[a - 1].isspace() and not text[a].isspace()) for a, _, n in cut]
-    found = []
-    for i, j in sorted(_runs(words, run, min_words)):
-        value = xxhash.xxh64_intdigest(b"".join(digests[i:j + 1]))
-        found.append({"hash": value - (1 << 63), "start": cut[i][0], "end": cut[j][1]})
-    return found
+    return [(xxhash.xxh64_intdigest(b"".join(digests[i:j + 1])) - (1 << 63), cut[i][0], cut[j][1])
+            for i, j in sorted(_runs(words, run, min_words))]
 
 
-def _span_column(text: Column, run: int, min_words: int) -> Column:
-    @F.pandas_udf("array<struct<hash:bigint,start:int,end:int>>")
-    def of(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for batch in texts:
-            yield pd.Series([spans(t, run, min_words) for t in batch], dtype=object)
+def _flat_spans(run: int, min_words: int):
+    """One row for each span, in pieces of bounded size, however many spans a batch of texts has."""
+    def flat(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for ids, keys, texts in (batch.columns for batch in batches):
+            rows, found = [], []
+            for row, text in enumerate(texts):
+                new = spans(text.as_py(), run, min_words)
+                found += new
+                rows += [row] * len(new)
+                if len(found) >= PIECE or row == len(texts) - 1 and found:
+                    columns = [pa.array(values, kind) for values, kind in zip(zip(*found), (pa.int64(), pa.int32(), pa.int32()))]
+                    yield pa.RecordBatch.from_arrays([ids.take(pa.array(rows)), keys.take(pa.array(rows)), *columns],
+                                                     ["id", "key", "hash", "start", "end"])
+                    rows, found = [], []
 
-    return of(text)
+    return flat
 
 
 def without(text: str | None, ranges) -> str | None:
@@ -123,12 +132,17 @@ def repeated_spans(documents: DataFrame, run: int = RUN, min_words: int = MIN_WO
     ``key`` is the document's ``frames.row_key``. First is the occurrence in the
     document of smallest id, null ids last, and there the one nearest the start.
     """
+    spark, folder = documents.sparkSession, context.new_run_dir(documents.sparkSession, "spans")
     rows = documents.select(F.col(id_column).alias("id"), frames.row_key(F.col(id_column), F.col(text_column)).alias("key"),
-                            _span_column(F.col(text_column), run, min_words).alias("spans"))
-    found = context.cut_lineage(rows.select("id", "key", F.inline("spans")))  # read twice below
+                            F.col(text_column).cast("string").alias("text"))
+    schema = T.StructType([*rows.schema.fields[:2], *T.StructType.fromDDL("hash long, start int, end int")])
+    rows.mapInArrow(_flat_spans(run, min_words), schema).write.parquet(folder)  # read twice below
+    found = spark.read.schema(schema).parquet(folder)
+    # Most spans stand alone. They are counted by hash only, and leave before anything else moves.
+    repeated = found.groupBy("hash").count().where("count > 1").select("hash")
+    found = spark.read.schema(schema).parquet(folder).join(repeated, "hash", "left_semi")
     place = F.struct(F.col("id").isNull().alias("none"), "id", "key", "start")
-    first = (found.groupBy("hash").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1")
-             .select("hash", "first"))
+    first = found.groupBy("hash").agg(F.min(place).alias("first"))
     again = found.join(first, "hash")
     return again.where((F.col("key") != F.col("first.key")) | (F.col("start") != F.col("first.start"))).select("key", "start", "end")
 

@@ -48,7 +48,27 @@ def test_passages_of_short_sentences_are_covered_whole():
     uneven = "One two three four five. Six seven eight nine ten. Up we all go now. Yes. No.\n"
     for passage in (menu, table, uneven):
         texts = [f"{prose(rng, 2)}\n{passage}{prose(rng, 2)}" for _ in range(2)]
-        hashes = [{s["hash"] for s in passages.spans(t)} for t in texts]
-        shared = [s for s in passages.spans(texts[1]) if s["hash"] in hashes[0]]
+        first = {value for value, *_ in passages.spans(texts[0])}
+        shared = [{"start": a, "end": b} for value, a, b in passages.spans(texts[1]) if value in first]
         assert passages.without(texts[1], shared) == texts[1].replace(passage, "")
     assert passages.spans("Yes. No. Yes. No.") == [] and passages.spans("0.1 0.2 0.3 0.4 0.5 0.6 0.7") == []
+
+
+def test_removed_ranges_equal_those_of_a_walk_through_all_texts(documents):
+    """A plain version holds the spans of all texts in one dictionary."""
+    rng = random.Random(4)
+    shared = [prose(rng, 5, 7) for _ in range(6)]  # made-up passages that texts copy from each other
+    rows = [(rng.randrange(30) or None, " ".join(rng.choice([*shared, prose(rng, 2), "Yes. No.\n"]) for _ in range(rng.randrange(6)))) for _ in range(60)]
+    docs = documents(sorted(set(rows), key=str) + ODD)
+    seen, expected = {}, {}
+    keyed = docs.select("doc_id", "text", passages.frames.row_key(docs.doc_id, docs.text).alias("key_")).distinct().collect()
+    for r in sorted(keyed, key=lambda r: (r.doc_id is None, r.doc_id or 0, r.key_)):
+        for value, start, end in passages.spans(r.text):
+            if seen.setdefault(value, (r.key_, start)) != (r.key_, start):
+                expected.setdefault((r.doc_id, r.text), set()).add((start, end))
+    for r in docs.select("doc_id", "text").distinct().collect():
+        expected.setdefault((r.doc_id, r.text), set())
+    found = {}
+    for r in passages.remove_repeats(docs).collect():
+        found.setdefault((r.doc_id, r.text), {(c.start, c.end) for c in r.removed})
+    assert {(i, passages.without(t, [{"start": a, "end": b} for a, b in cuts])): cuts for (i, t), cuts in expected.items()} == found
