@@ -17,20 +17,21 @@ from collections.abc import Iterator
 from itertools import accumulate
 from zlib import crc32
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from stormkeep import context
 from stormkeep.llm import frames
 
 RUN = 3  # consecutive sentences that make a span
 MIN_WORDS = 12  # spans of fewer words may repeat by chance, so they are extended
 LONG_SENTENCE = 12  # words beyond which a sentence is cut further
-PIECE = 50_000  # spans that a task holds at once
+PIECE = 1_000_000  # spans that a task compares by itself
 
 _SENTENCE = re.compile(r"[^.!?\n]+[.!?\s]*|[.!?\s]+")
 _WORD = re.compile(r"\S+\s*")
@@ -89,19 +90,37 @@ def spans(text: str | None, run: int = RUN, min_words: int = MIN_WORDS) -> list[
 
 
 def _flat_spans(run: int, min_words: int):
-    """One row for each span, in pieces of bounded size, however many spans a batch of texts has."""
+    """Spans as rows of ``hash``, ``id``, ``key`` and ``range``.
+
+    Of spans that repeat within a piece of the input, only the first keeps its hash, to be
+    compared with other pieces. However common a passage is, few rows of it have to meet.
+    """
+    def rows(ids: pa.Array, keys: pa.Array, found: list[np.ndarray]) -> pa.RecordBatch:
+        owners, hashes, ranges = np.concatenate(found, axis=1)
+        place = np.empty(len(ids), np.int64)
+        place[pc.sort_indices(pa.table([ids, keys], ["id", "key"]), sort_keys=[("id", "ascending"), ("key", "ascending")])] = np.arange(len(ids))
+        order = np.lexsort((ranges, place[owners], hashes))
+        owners, hashes, ranges = owners[order], hashes[order], ranges[order]
+        opens = np.diff(hashes, prepend=hashes[0] - 1) != 0
+        first = np.flatnonzero(opens)[np.cumsum(opens) - 1]
+        document = keys.to_numpy()[owners]
+        again = (document != document[first]) | (ranges != ranges[first])
+        kept = again | opens  # rows that repeat a whole document add nothing
+        owners = pa.array(owners[kept])
+        return pa.RecordBatch.from_arrays([pa.array(hashes[kept], mask=again[kept]), ids.take(owners), keys.take(owners), pa.array(ranges[kept])],
+                                          ["hash", "id", "key", "range"])
+
     def flat(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ids, keys, texts in (batch.columns for batch in batches):
-            rows, found = [], []
-            for row, text in enumerate(texts):
-                new = spans(text.as_py(), run, min_words)
-                found += new
-                rows += [row] * len(new)
-                if len(found) >= PIECE or row == len(texts) - 1 and found:
-                    columns = [pa.array(values, kind) for values, kind in zip(zip(*found), (pa.int64(), pa.int32(), pa.int32()))]
-                    yield pa.RecordBatch.from_arrays([ids.take(pa.array(rows)), keys.take(pa.array(rows)), *columns],
-                                                     ["id", "key", "hash", "start", "end"])
-                    rows, found = [], []
+            found, held = [], 0
+            for owner, text in enumerate(texts):
+                if new := spans(text.as_py(), run, min_words):
+                    hashes, starts, ends = np.array(new, np.int64).T
+                    found.append(np.stack([np.full(len(new), owner), hashes, starts << 32 | ends]))
+                    held += len(new)
+                if held >= PIECE or owner == len(texts) - 1 and found:
+                    yield rows(ids, keys, found)
+                    found, held = [], 0
 
     return flat
 
@@ -132,19 +151,15 @@ def repeated_spans(documents: DataFrame, run: int = RUN, min_words: int = MIN_WO
     ``key`` is the document's ``frames.row_key``. First is the occurrence in the
     document of smallest id, null ids last, and there the one nearest the start.
     """
-    spark, folder = documents.sparkSession, context.new_run_dir(documents.sparkSession, "spans")
     rows = documents.select(F.col(id_column).alias("id"), frames.row_key(F.col(id_column), F.col(text_column)).alias("key"),
                             F.col(text_column).cast("string").alias("text"))
-    schema = T.StructType([*rows.schema.fields[:2], *T.StructType.fromDDL("hash long, start int, end int")])
-    rows.mapInArrow(_flat_spans(run, min_words), schema).write.parquet(folder)  # read twice below
-    found = spark.read.schema(schema).parquet(folder)
-    # Most spans stand alone. They are counted by hash only, and leave before anything else moves.
-    repeated = found.groupBy("hash").count().where("count > 1").select("hash")
-    found = spark.read.schema(schema).parquet(folder).join(repeated, "hash", "left_semi")
-    place = F.struct(F.col("id").isNull().alias("none"), "id", "key", "start")
-    first = found.groupBy("hash").agg(F.min(place).alias("first"))
-    again = found.join(first, "hash")
-    return again.where((F.col("key") != F.col("first.key")) | (F.col("start") != F.col("first.start"))).select("key", "start", "end")
+    schema = T.StructType([T.StructField("hash", T.LongType()), T.StructField("id", rows.schema["id"].dataType),
+                           *T.StructType.fromDDL("key long, range long")])
+    found = rows.mapInArrow(_flat_spans(run, min_words), schema)
+    # Spans without a hash repeat for certain; their documents' keys spread them over the tasks.
+    alike = Window.partitionBy(F.coalesce("hash", "key")).orderBy(F.col("hash").isNull(), F.col("id").isNull(), "id", "key", "range")
+    again = found.withColumn("nth", F.rank().over(alike)).where("hash is null or nth > 1")
+    return again.select("key", F.shiftright("range", 32).cast("int").alias("start"), F.col("range").bitwiseAND(0xFFFFFFFF).cast("int").alias("end"))
 
 
 def remove_repeats(documents: DataFrame, run: int = RUN, min_words: int = MIN_WORDS,

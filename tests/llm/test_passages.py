@@ -59,7 +59,7 @@ def test_removed_ranges_equal_those_of_a_walk_through_all_texts(documents):
     rng = random.Random(4)
     shared = [prose(rng, 5, 7) for _ in range(6)]  # made-up passages that texts copy from each other
     rows = [(rng.randrange(30) or None, " ".join(rng.choice([*shared, prose(rng, 2), "Yes. No.\n"]) for _ in range(rng.randrange(6)))) for _ in range(60)]
-    docs = documents(sorted(set(rows), key=str) + ODD)
+    docs = documents(sorted(set(rows), key=str) * 2 + ODD)  # every document twice, which changes nothing
     seen, expected = {}, {}
     keyed = docs.select("doc_id", "text", passages.frames.row_key(docs.doc_id, docs.text).alias("key_")).distinct().collect()
     for r in sorted(keyed, key=lambda r: (r.doc_id is None, r.doc_id or 0, r.key_)):
@@ -68,7 +68,5 @@ def test_removed_ranges_equal_those_of_a_walk_through_all_texts(documents):
                 expected.setdefault((r.doc_id, r.text), set()).add((start, end))
     for r in docs.select("doc_id", "text").distinct().collect():
         expected.setdefault((r.doc_id, r.text), set())
-    found = {}
-    for r in passages.remove_repeats(docs).collect():
-        found.setdefault((r.doc_id, r.text), {(c.start, c.end) for c in r.removed})
-    assert {(i, passages.without(t, [{"start": a, "end": b} for a, b in cuts])): cuts for (i, t), cuts in expected.items()} == found
+    plain = {(i, passages.without(t, [{"start": a, "end": b} for a, b in cuts]), tuple(sorted(cuts))) for (i, t), cuts in expected.items()}
+    assert {(r.doc_id, r.text, tuple((c.start, c.end) for c in r.removed)) for r in passages.remove_repeats(docs).collect()} == plain
