@@ -12,11 +12,13 @@ block, and what meets in a task is one block.
 
 from __future__ import annotations
 
-import zlib
+import uuid
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,6 +32,15 @@ BLOCK_PLACES = 4_000_000  # words at which it ends, distinct or not
 ONE_PIECE = r"(?s:.+)"  # a word is encoded whole
 
 
+def _packed(numbers: np.ndarray) -> bytes:
+    """Whole numbers from 0 on, compressed: first all their lowest bytes, then all the next."""
+    return zstandard.compress(numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes(), 3)
+
+
+def _unpacked(data: bytes) -> np.ndarray:
+    return np.frombuffer(zstandard.decompress(data), np.uint8).reshape(4, -1).T.copy().view("<u4").ravel()
+
+
 def _blocks(split, block_words: int, block_places: int):
     """Texts as numbers in their block's list of words; the list follows in a row of its own."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -47,7 +58,7 @@ def _blocks(split, block_words: int, block_places: int):
             for text in batch.column(1):
                 found = find(text.as_py() or "")
                 numbers = np.fromiter((words.setdefault(w, len(words)) for w in found), np.int32, len(found))
-                packed.append(zlib.compress(numbers.tobytes(), 1))
+                packed.append(_packed(numbers))
                 places += len(found)
                 if len(words) >= block_words or places >= block_places:
                     yield rows(batch.column(0)[first:first + len(packed)], packed, [None] * len(packed))
@@ -62,29 +73,48 @@ def _blocks(split, block_words: int, block_places: int):
 
 
 def _encoder(ranks):
-    """Words with their ids, one row for each word."""
+    """The ids of words that come in order, packed for the blocks that they return to."""
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        whole = vocabulary.encoding(ranks.value, ONE_PIECE)
+        whole, last, ids = vocabulary.encoding(ranks.value, ONE_PIECE), None, []
+        known: dict[int, tuple[array, array, array]] = {}  # by block: places of words, how many ids each has, the ids
+        held = 0
+
+        def rows():
+            columns = [[_packed(np.frombuffer(numbers, np.uint32)) for numbers in kind] for kind in zip(*known.values())]
+            return pa.RecordBatch.from_arrays([pa.array(known, pa.int64()), *[pa.array(c, pa.binary()) for c in columns]],
+                                              ["block", "slots", "counts", "ids"])
+
         for batch in batches:
-            ids = [whole.encode_ordinary(word) for word in batch.column(0).to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.list_(pa.int32()))], ["word", "ids"])
+            for word, block, slot in zip(*(column.to_pylist() for column in batch.columns)):
+                if word != last:  # each distinct word is encoded once
+                    last, ids = word, whole.encode_ordinary(word)
+                slots, counts, flat = known.setdefault(block, (array("I"), array("I"), array("I")))
+                slots.append(slot)
+                counts.append(len(ids))
+                flat.extend(ids)
+                held += len(ids)
+            if held >= BLOCK_PLACES:
+                yield rows()
+                known, held = {}, 0
+        if known:
+            yield rows()
 
     return encode
 
 
 def _assemble(texts: pa.Table, words: pa.Table) -> pa.Table:
     """The ids of each text of one block, from the ids of the block's words."""
-    texts = texts.combine_chunks()
-    packed = [np.frombuffer(zlib.decompress(p), np.int32) for p in texts["places"].to_pylist()]
-    bounds = np.concatenate([[0], np.cumsum([len(p) for p in packed])])
-    ends = np.zeros(1, np.int64)
-    ids = pa.array([], pa.int32())
     if words.num_rows:
-        words = words.sort_by("slot").combine_chunks()
-        taken = words["ids"].combine_chunks().cast(pa.large_list(pa.int32())).take(pa.array(np.concatenate(packed)))
-        ends, ids = np.concatenate([[0], np.cumsum(taken.value_lengths().to_numpy(False))]), taken.flatten()
-    lists = pa.ListArray.from_arrays(pa.array(ends[bounds].astype(np.int32)), ids)
-    return pa.table({"id": texts["id"], "ids": lists})
+        slots, counts, ids = (np.concatenate([_unpacked(p) for p in words[c].to_pylist()]) for c in ("slots", "counts", "ids"))
+        lists = pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(counts)]).astype(np.int32), ids.view(np.int32))
+        at = np.empty(len(slots), np.int32)
+        at[slots] = np.arange(len(slots), dtype=np.int32)
+    found = []
+    for places in texts["places"]:
+        places = _unpacked(places.as_py())
+        found.append(lists.take(pa.array(at[places])).flatten() if len(places) else pa.array([], pa.int32()))
+    ends = np.concatenate([[0], np.cumsum([len(f) for f in found])])
+    return pa.table({"id": texts["id"], "ids": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.concat_arrays(found))})
 
 
 def encode(documents: DataFrame, ranks: dict[bytes, int], id_column: str = "doc_id", text_column: str = "text",
@@ -100,18 +130,28 @@ def encode(documents: DataFrame, ranks: dict[bytes, int], id_column: str = "doc_
     id_field = T.StructField("id", rows.schema["id"].dataType)
     cut = T.StructType([T.StructField("block", T.LongType()), id_field, T.StructField("places", T.BinaryType()),
                         T.StructField("words", T.ArrayType(T.StringType()))])
-    folder = context.new_run_dir(spark, "words")  # blocks are read twice, and a second cut could differ
-    rows.mapInArrow(_blocks(vocabulary.Splitter(), block_words, block_places), cut).write.parquet(folder)
-
-    words = spark.read.schema(cut).parquet(folder).where("words is not null").select("block", F.posexplode("words").alias("slot", "word"))
-    encoded = words.select("word").distinct().mapInArrow(_encoder(spark.sparkContext.broadcast(ranks)), "word string, ids array<int>")
-    known = words.join(encoded, "word").select("block", "slot", "ids")
-    texts = spark.read.schema(cut).parquet(folder).where("places is not null").select("block", "id", "places")
-    whole = texts.groupBy("block").cogroup(known.groupBy("block")).applyInArrow(
+    cuts = rows.mapInArrow(_blocks(vocabulary.Splitter(), block_words, block_places), cut)
+    blocks = _in_buckets(cuts)  # read twice, as a second cut could differ
+    words = blocks.where("words is not null").select("block", F.posexplode("words").alias("slot", "word"))
+    words = words.select("word", "block", "slot").repartition("word").sortWithinPartitions("word")
+    known = words.mapInArrow(_encoder(spark.sparkContext.broadcast(ranks)), "block long, slots binary, counts binary, ids binary")
+    texts = blocks.where("places is not null").select(F.col("block").alias("of"), "id", "places")
+    whole = texts.groupBy("of").cogroup(known.groupBy("block")).applyInArrow(
         _assemble, T.StructType([id_field, T.StructField("ids", T.ArrayType(T.IntegerType()))]))
     return whole.withColumnRenamed("id", "doc_id")
 
 
+def _in_buckets(cuts: DataFrame) -> DataFrame:
+    """``cuts``, written in buckets of blocks, so that texts need not move to meet their words."""
+    spark, folder = cuts.sparkSession, context.new_run_dir(cuts.sparkSession, "words")
+    name = f"words_{uuid.uuid4().hex}"  # Spark keeps buckets for tables only
+    (cuts.write.bucketBy(int(spark.conf.get("spark.sql.shuffle.partitions")), "block")
+     .option("path", folder).option("compression", "zstd").saveAsTable(name))
+    written = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")  # the files stay
+    return written
+
+
 def decode(encoded: DataFrame, ranks: dict[bytes, int], ids_column: str = "ids", bytes_column: str = "decoded") -> DataFrame:
     """``encoded`` with one more column: the bytes that its ids stand for.
 
