@@ -29,8 +29,12 @@ from stormkeep.llm import vocabulary
 
 BLOCK_WORDS = 400_000  # distinct words at which a block of texts ends
 BLOCK_PLACES = 4_000_000  # words at which it ends, distinct or not
+TEXTS = 500  # texts put together at once
 ONE_PIECE = r"(?s:.+)"  # a word is encoded whole
 
+# A word's place in the corpus is one value: task, block of the task, place in the block's list.
+BLOCK_BITS, SLOT_BITS = 16, 27
+
 
 def _packed(numbers: np.ndarray) -> bytes:
     """Whole numbers from 0 on, compressed: first all their lowest bytes, then all the next."""
@@ -44,7 +48,7 @@ def _unpacked(data: bytes) -> np.ndarray:
 def _blocks(split, block_words: int, block_places: int):
     """Texts as numbers in their block's list of words; the list follows in a row of its own."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        find, partition, number = split.function(), TaskContext.get().partitionId() << 32, 0
+        find, partition, number = split.function(), TaskContext.get().partitionId() << BLOCK_BITS, 0
         words: dict[str, int] = {}
         places, schema = 0, None
 
@@ -85,11 +89,11 @@ def _encoder(ranks):
                                               ["block", "slots", "counts", "ids"])
 
         for batch in batches:
-            for word, block, slot in zip(*(column.to_pylist() for column in batch.columns)):
+            for word, at in zip(*(column.to_pylist() for column in batch.columns)):
                 if word != last:  # each distinct word is encoded once
                     last, ids = word, whole.encode_ordinary(word)
-                slots, counts, flat = known.setdefault(block, (array("I"), array("I"), array("I")))
-                slots.append(slot)
+                slots, counts, flat = known.setdefault(at >> SLOT_BITS, (array("I"), array("I"), array("I")))
+                slots.append(at & (1 << SLOT_BITS) - 1)
                 counts.append(len(ids))
                 flat.extend(ids)
                 held += len(ids)
@@ -109,12 +113,16 @@ def _assemble(texts: pa.Table, words: pa.Table) -> pa.Table:
         lists = pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(counts)]).astype(np.int32), ids.view(np.int32))
         at = np.empty(len(slots), np.int32)
         at[slots] = np.arange(len(slots), dtype=np.int32)
-    found = []
-    for places in texts["places"]:
-        places = _unpacked(places.as_py())
-        found.append(lists.take(pa.array(at[places])).flatten() if len(places) else pa.array([], pa.int32()))
-    ends = np.concatenate([[0], np.cumsum([len(f) for f in found])])
-    return pa.table({"id": texts["id"], "ids": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.concat_arrays(found))})
+    batches = []
+    for batch in texts.select(["id", "places"]).to_batches(max_chunksize=TEXTS):
+        found = [_unpacked(places) for places in batch["places"].to_pylist()]
+        ends, ids = np.zeros(1, np.int32), pa.array([], pa.int32())
+        if words.num_rows:
+            taken = lists.take(pa.array(at[np.concatenate(found)]))
+            ends, ids = taken.offsets.to_numpy(), taken.flatten()
+        cuts = ends[np.concatenate([[0], np.cumsum([len(f) for f in found])]).astype(np.int64)]
+        batches.append(pa.RecordBatch.from_arrays([batch["id"], pa.ListArray.from_arrays(cuts, ids)], ["id", "ids"]))
+    return pa.Table.from_batches(batches)
 
 
 def encode(documents: DataFrame, ranks: dict[bytes, int], id_column: str = "doc_id", text_column: str = "text",
@@ -133,7 +141,7 @@ def encode(documents: DataFrame, ranks: dict[bytes, int], id_column: str = "doc_
     cuts = rows.mapInArrow(_blocks(vocabulary.Splitter(), block_words, block_places), cut)
     blocks = _in_buckets(cuts)  # read twice, as a second cut could differ
     words = blocks.where("words is not null").select("block", F.posexplode("words").alias("slot", "word"))
-    words = words.select("word", "block", "slot").repartition("word").sortWithinPartitions("word")
+    words = words.select("word", (F.shiftleft("block", SLOT_BITS) + F.col("slot")).alias("at")).repartition("word").sortWithinPartitions("word")
     known = words.mapInArrow(_encoder(spark.sparkContext.broadcast(ranks)), "block long, slots binary, counts binary, ids binary")
     texts = blocks.where("places is not null").select(F.col("block").alias("of"), "id", "places")
     whole = texts.groupBy("of").cogroup(known.groupBy("block")).applyInArrow(
@@ -163,7 +171,7 @@ def decode(encoded: DataFrame, ranks: dict[bytes, int], ids_column: str = "ids",
     schema = T.StructType([encoded.schema[c] for c in kept] + [T.StructField(bytes_column, T.BinaryType())])
 
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (whole.slice(start, TEXTS) for whole in batches for start in range(0, whole.num_rows, TEXTS)):
             ids = batch.column(kept.index(ids_column))
             data, ends = vocabulary.joined(shared.value, ids.flatten().to_numpy(zero_copy_only=False))
             cuts = ends[np.concatenate([[0], np.cumsum(ids.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))])].tolist()
