@@ -354,8 +354,7 @@ def release_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def _as_new_manifest(spark: SparkSession, manifest: DataFrame, label: str) -> DataFrame:
     """Write ``manifest`` as the next version of a store's manifest and read it back."""
     store = _store(spark, label)
-    version = store.write_manifest(manifest)
-    return spark.read.parquet(f"{store.manifest_root()}/version={version}").select(
+    return store.manifest(store.publish(manifest, store.manifest_version())).select(
         "path", "file_name", "table_name", "data_year", "created", "origin")
 
 
@@ -703,6 +702,32 @@ def apply_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     return loads.apply_landing(store, cd)
 
 
+def catalog_tables(spark: SparkSession, data_dir: str, database: str = "storms") -> DataFrame:
+    """Keep ``details`` and ``fatalities`` as named tables of ``database``, from the accepted
+    releases through a refresh with all that landed; per data year the rows that SQL finds
+    before and after, and whether its partition was rewritten."""
+    from stormkeep.plans import loads
+    from stormkeep.plans.catalog import NamedTables
+
+    store, cd = _seeded(spark, data_dir, "catalog")
+    tables = NamedTables(store, database)
+
+    def answered(state: str) -> DataFrame:
+        path = f"{store.root}/reports/{state}"
+        spark.sql(" UNION ALL ".join(
+            f"SELECT '{t}' AS table_name, data_year, count(*) AS rows_{state} FROM {tables.name(t)} GROUP BY data_year"
+            for t in schemas.LOADED_TABLES)).write.parquet(path)
+        return spark.read.parquet(path)
+
+    tables.create()
+    before = answered("before")
+    planned = loads.apply_landing(store, cd).where("action <> 'ignore'").select("table_name", "data_year", F.lit(True).alias("rewritten"))
+    tables.refresh()
+    both = before.join(answered("after"), ["table_name", "data_year"], "full").join(planned, ["table_name", "data_year"], "left")
+    return both.fillna(0, ["rows_before", "rows_after"]).fillna(False, ["rewritten"]).select(
+        "table_name", "data_year", "rows_before", "rows_after", "rewritten")
+
+
 def refresh_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply every landed file to the accepted state and report, from the stored
     tables, each year's figures before and after."""

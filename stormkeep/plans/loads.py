@@ -4,10 +4,10 @@ year's first release, and applying everything that has landed.
 Every change follows the same order:
 
 1. persist a count snapshot of both tables (before anything changes);
-2. stage the release's validated rows (exact repeats once, null or
-   conflicting keys quarantined) in a run folder;
-3. replace exactly the affected data-year partitions from the staged rows;
-4. persist the after-counts, then write the manifest as a new version.
+2. write the release's validated rows (exact repeats once, null or conflicting
+   keys quarantined) into folders of the run, which no reader sees yet;
+3. persist the counts after the change;
+4. publish the manifest that names the new folders, in one step.
 
 Decisions come from the manifest and the lake listing, which are small; the
 rows themselves never leave the executors.
@@ -15,12 +15,13 @@ rows themselves never leave the executors.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stormkeep import schemas
 from stormkeep.operators import insights, releases as rel
-from stormkeep.operators.validation import ReleaseRows
 from stormkeep.plans.current import CurrentData, StoredData
 from stormkeep.plans.store import Store
 from stormkeep.sources.lake import ACCEPTED_ZONE, LANDING_ZONE
@@ -35,22 +36,17 @@ def _accepted_manifest(files: DataFrame, origin: str) -> DataFrame:
         "file_name", "table_name", "data_year", "created", F.lit(origin).alias("origin"))
 
 
-def stage(store: Store, current: CurrentData, run_id: str, table: str,
-          files: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Validate the rows of ``files`` and stage them, with their quarantine,
-    in the run's staging folder; returns both as read back from there."""
+def write_releases(store: Store, current: CurrentData, run: str, table: str, files: DataFrame,
+                   manifest_rows: DataFrame) -> DataFrame:
+    """Validate and write the rows of ``files``, one a data year; ``manifest_rows`` with
+    what the run holds of them."""
     rows = current.release_rows(table, files)
-    path = store.staging_path(run_id, table)
-    rows.loaded().write.mode("overwrite").partitionBy("data_year").parquet(path)
-    rows.quarantine().write.mode("overwrite").partitionBy("data_year").parquet(path + "_quarantine")
-    staged = store.spark.read.schema(schemas.STORED_SCHEMAS[table]).parquet(path)
-    quarantined = store.spark.read.schema(schemas.QUARANTINE_SCHEMAS[table]).parquet(path + "_quarantine")
-    return staged, quarantined
+    return store.holding(manifest_rows, run, store.write(table, run, rows.loaded(), rows.quarantine()))
 
 
-def _table_counts(store: Store) -> DataFrame:
+def _table_counts(store: Store, manifest: DataFrame | None = None) -> DataFrame:
     """Stored row count of each table, one row per table."""
-    parts = [store.read(t).agg(F.count(F.lit(1)).alias("rows")).withColumn("table_name", F.lit(t))
+    parts = [store.read(t, manifest).agg(F.count(F.lit(1)).alias("rows")).withColumn("table_name", F.lit(t))
              for t in TABLES]
     return parts[0].unionByName(parts[1])
 
@@ -62,26 +58,24 @@ def initial_load(store: Store, current: CurrentData) -> DataFrame:
     file_rows, loaded_rows, quarantined_rows. Also writes the quarantine, the
     year coverage and reconciliation reports, and the manifest (last).
     """
-    run_id = store.new_run_id()
+    run_id, version = store.new_run_id(), store.manifest_version()
     reports = []
     manifests = []
     for table in TABLES:
         files = current.current(table)
-        rows = current.release_rows(table, files)
-        store.write_all(table, rows.loaded())
-        store.write_quarantine(table, rows.quarantine())
-        counts = rows.file_counts()
+        manifests.append(write_releases(store, current, run_id, table, files, _accepted_manifest(files, "loaded")))
+        counts = current.release_rows(table, files).file_counts()
         report = (
             files.select("table_name", "data_year", "file_name", F.col("path").alias("source_file"))
             .join(counts, "source_file", "left")
             .fillna(0, ["file_rows", "loaded_rows", "quarantined_rows", "repeat_rows"])
         )
         reports.append(report)
-        manifests.append(_accepted_manifest(files, "loaded"))
     report = reports[0].unionByName(reports[1])
     report.write.mode("overwrite").parquet(f"{store.root}/reports/run={run_id}/load")
     written = store.spark.read.parquet(f"{store.root}/reports/run={run_id}/load")
-    reconcile = reconcile_store(store, written)
+    manifest = manifests[0].unionByName(manifests[1])
+    reconcile = reconcile_store(store, written, manifest)
     reconcile.write.mode("overwrite").parquet(f"{store.root}/reports/run={run_id}/reconcile")
     load_summary(written).write.mode("overwrite").parquet(f"{store.root}/reports/run={run_id}/summary")
     last = _last_year(current)
@@ -91,7 +85,7 @@ def initial_load(store: Store, current: CurrentData) -> DataFrame:
     rel.coverage_totals(store.spark.read.parquet(f"{store.root}/reports/run={run_id}/coverage"),
                         current.start_year, last).write.mode("overwrite").parquet(
         f"{store.root}/reports/run={run_id}/coverage_totals")
-    store.write_manifest(manifests[0].unionByName(manifests[1]))
+    store.publish(manifest, version)
     return written.select("table_name", "data_year", "file_name", "file_rows",
                           "loaded_rows", "quarantined_rows")
 
@@ -109,12 +103,12 @@ def _last_year(current: CurrentData) -> int:
     return int(row[0]) if row and row[0] is not None else current.start_year
 
 
-def reconcile_store(store: Store, load_report: DataFrame) -> DataFrame:
+def reconcile_store(store: Store, load_report: DataFrame, manifest: DataFrame | None = None) -> DataFrame:
     """Per table: file rows of the loaded releases against stored rows plus
     quarantined and repeated rows."""
     stored = None
     for t in TABLES:
-        s = store.read(t).agg(F.count(F.lit(1)).alias("stored_rows")).withColumn("table_name", F.lit(t))
+        s = store.read(t, manifest).agg(F.count(F.lit(1)).alias("stored_rows")).withColumn("table_name", F.lit(t))
         stored = s if stored is None else stored.unionByName(s)
     sums = load_report.groupBy("table_name").agg(
         F.sum("file_rows").cast("bigint").alias("file_rows"),
@@ -131,16 +125,15 @@ def reconcile_store(store: Store, load_report: DataFrame) -> DataFrame:
 def seed_accepted(store: Store, current: CurrentData) -> None:
     """Load, per table and data year, the latest accepted release; the
     manifest lists every accepted release. The state a refresh starts from."""
-    manifests = []
+    run, version, manifests = store.new_run_id(), store.manifest_version(), []
     for table in TABLES:
         accepted = current.selected.where(
             (F.col("table_name") == table) & (F.col("zone") == ACCEPTED_ZONE))
         files = rel.current_releases(accepted)
-        rows = current.release_rows(table, files)
-        store.write_all(table, rows.loaded())
-        store.write_quarantine(table, rows.quarantine())
-        manifests.append(_accepted_manifest(accepted, "accepted"))
-    store.write_manifest(manifests[0].unionByName(manifests[1]))
+        held = write_releases(store, current, run, table, files, _accepted_manifest(files, "accepted"))
+        others = _accepted_manifest(accepted.join(files.select("path"), "path", "left_anti"), "accepted")
+        manifests += [held, others]
+    store.publish(reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), manifests), version)
 
 
 def _landing_candidates(current: CurrentData, year: int | None = None) -> DataFrame:
@@ -180,12 +173,12 @@ def apply_plan(store: Store, current: CurrentData, plan_rows: list,
     with landed files, so a bounded list). Snapshots are persisted before
     and after; the manifest is written last.
     """
-    run_id = store.new_run_id()
+    run_id, version = store.new_run_id(), store.manifest_version()
+    manifest, held = store.manifest(version), store.held()
     store.write_snapshot(run_id, "PreDelete", _table_counts(store))
-    manifest = store.manifest()
     changes: dict[str, TableChange] = {}
     for table in TABLES:
-        per_year = store.year_counts(table)
+        per_year = {y: rows for (t, y), (_, rows, _) in held.items() if t == table}
         change = changes[table] = TableChange(table, sum(per_year.values()))
         todo = [r for r in plan_rows if r["table_name"] == table and r["action"] in actions]
         if not todo:
@@ -195,21 +188,19 @@ def apply_plan(store: Store, current: CurrentData, plan_rows: list,
         files = current.selected.where(
             (F.col("zone") == LANDING_ZONE) & (F.col("table_name") == table)
             & F.col("file_name").isin(names) & F.col("data_year").isin(years))
-        staged, quarantined = stage(store, current, run_id, table, files)
-        staged_counts = {r[0]: r[1] for r in staged.groupBy("data_year").count().collect()}
+        promoted = write_releases(store, current, run_id, table, files, _accepted_manifest(files, "promoted"))
+        staged = {y: rows for (_, y), (_, rows, _) in store.held(promoted).items()}
         change.post_delete = change.pre - sum(per_year.get(y, 0) for y in years)
         store.write_snapshot(run_id, f"PostDelete_{table}", store.spark.createDataFrame(
             [(table, change.post_delete)], "table_name string, rows bigint"))
-        store.replace_years(table, staged, years)
-        store.replace_quarantine_years(table, quarantined, years)
-        change.post = store.count(table)
+        change.post = change.post_delete + sum(staged.values())
         for r in todo:
-            change.applied[r["data_year"]] = (r["file_name"], int(staged_counts.get(r["data_year"], 0)))
-        promoted = _accepted_manifest(files, "promoted")
+            change.applied[r["data_year"]] = (r["file_name"], staged[r["data_year"]])
         manifest = (manifest.join(files.select("table_name", "data_year"), ["table_name", "data_year"], "left_anti")
-                    .select(*promoted.columns).unionByName(promoted))
-    store.write_snapshot(run_id, "PostUpdate", _table_counts(store))
-    store.write_manifest(manifest)
+                    .unionByName(promoted))
+    store.write_snapshot(run_id, "PostUpdate", _table_counts(store, manifest))
+    if any(change.applied for change in changes.values()):
+        store.publish(manifest, version)
     return changes
 
 

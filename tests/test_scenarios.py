@@ -8,8 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from stormkeep.plans import jobs, loads
+from stormkeep.plans.catalog import NamedTables
 from stormkeep.plans.current import CurrentData
-from stormkeep.plans.store import Store
+from stormkeep.plans.store import Store, VersionTaken
 
 from . import builders as b
 
@@ -148,6 +149,71 @@ def test_add_year_loads_first_release_only_once(spark, lake, scratch):
     assert second["details"].action == "none"
 
 
+@pytest.mark.parametrize("step", ["write", "write_snapshot", "publish"])
+def test_a_crash_leaves_the_old_state_and_a_rerun_the_same_counts(spark, lake, scratch, monkeypatch, step):
+    store, cd = Store(spark, scratch), CurrentData(spark, lake)
+    loads.seed_accepted(store, cd)
+    before, original = _store_rows(store, "details"), getattr(Store, step)
+
+    def crash(self, *args):
+        if step != "write_snapshot" or args[1] == "PostUpdate":
+            if step == "write":
+                original(self, *args)
+            raise OSError("the machine went away")
+        return original(self, *args)
+
+    monkeypatch.setattr(Store, step, crash)
+    with pytest.raises(OSError):
+        loads.add_year(store, cd, 2002)
+    assert _store_rows(store, "details") == before
+    monkeypatch.undo()
+    added = {r.table_name: r for r in loads.add_year(store, cd, 2002).collect()}["details"]
+    assert (added.action, added.pre_delete, added.post_delete, added.post_update) == ("add", 5, 5, 6)
+
+
+def test_the_second_of_two_writers_is_refused(spark, lake, scratch):
+    store, cd = Store(spark, scratch), CurrentData(spark, lake)
+    loads.seed_accepted(store, cd)
+    version, manifest = store.manifest_version(), store.manifest()
+    store.publish(manifest, version)
+    with pytest.raises(VersionTaken):
+        store.publish(manifest.limit(0), version)
+    assert store.manifest().count() == manifest.count() > 0
+
+
+def test_named_tables_follow_the_store(spark, lake, scratch):
+    store, cd = Store(spark, scratch), CurrentData(spark, lake)
+    tables = NamedTables(store, "named_tables_test")
+    loads.initial_load(store, CurrentData(spark, lake, start_year=2000))
+    tables.create()
+    loads.seed_accepted(store, cd)
+    assert tables.refresh()["details"] == [1999, 2000, 2001, 2002]
+
+    def by_name(table):
+        return Counter(tuple(r) for r in spark.sql(f"SELECT * FROM named_tables_test.{table}").select(store.read(table).columns).collect())
+
+    def partitions():
+        return {r[0] for r in spark.sql("SHOW PARTITIONS named_tables_test.details").collect()}
+
+    assert partitions() == {"data_year=1999", "data_year=2000", "data_year=2001"}
+    loads.refresh_year(store, cd, 2000)
+    assert tables.refresh() == {"details": [2000], "fatalities": [2000]}  # no other partition is touched
+    assert tables.refresh() == {"details": [], "fatalities": []}
+    for table in ("details", "fatalities"):
+        assert by_name(table) == Counter(map(tuple, store.read(table).collect()))
+    assert {r[0] for r in spark.sql("SHOW PARTITIONS named_tables_test.fatalities").collect()} == {"data_year=2001"}
+    assert spark.table("named_tables_test.details").schema["EVENT_ID"].dataType.simpleString() == "bigint"
+
+
+def test_named_tables_report_what_a_landing_changes(spark, lake):
+    rows = {(r.table_name, r.data_year): (r.rows_before, r.rows_after, r.rewritten) for r in jobs.catalog_tables(spark, lake).collect()}
+    assert rows == {("details", 1999): (1, 1, False), ("details", 2000): (2, 3, True), ("details", 2001): (2, 2, False),
+                    ("details", 2002): (0, 1, True), ("fatalities", 2000): (3, 0, True), ("fatalities", 2001): (1, 1, False)}
+    for table in ("details", "fatalities"):
+        assert keyed(spark.table(f"storms.{table}"), "data_year", "source_file", "EVENT_ID") == keyed(
+            CurrentData(spark, lake).loaded(table), "data_year", "source_file", "EVENT_ID")
+
+
 def test_initial_load_equals_loaded_and_reports_each_file(spark, lake, scratch):
     store = Store(spark, scratch)
     cd = CurrentData(spark, lake)
