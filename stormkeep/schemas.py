@@ -99,6 +99,8 @@ INDEX_PAGES_SCHEMA = struct_of(
 )
 EVENT_TYPES_SCHEMA = struct_of([("event_type", S), ("cz_designator", S)])
 DETAILS_TEXT_SCHEMA = struct_of([("record_id", L), SOURCE_FILE, ("record", S)])
+ARRIVALS_SCHEMA = struct_of([("arrival_id", L), SOURCE_FILE, ("records", L), ("arrived_at", T.TimestampType())])
+LISTINGS_SCHEMA = struct_of([("listing_id", L), ("path", S), ("listed_at", T.TimestampType())])
 CORRECTIONS_SCHEMA = struct_of([("EVENT_ID", L), ("FATALITY_DATE", S)])
 
 MANIFEST_SCHEMA = struct_of([

@@ -25,6 +25,8 @@ TABLE_SCHEMAS = {
     "event_types": schemas.EVENT_TYPES_SCHEMA,
     "fatality_corrections": schemas.CORRECTIONS_SCHEMA,
     "details_text": schemas.DETAILS_TEXT_SCHEMA,
+    "record_arrivals": schemas.ARRIVALS_SCHEMA,
+    "lake_listings": schemas.LISTINGS_SCHEMA,
 }
 
 ROWS_TABLE = {"details": "storm_details", "fatalities": "storm_fatalities"}
