@@ -2,27 +2,29 @@
 
 Within one release file, exact repeated rows are kept once; rows with a null
 key part, and every copy of a key that occurs with differing values, are left
-out (quarantined). The check is one aggregation keyed by (file, key):
-
-* each row carries a 64-bit hash of all its values and of its null
-  positions; a key is consistent when the hash agrees across its copies;
-* the aggregation is partial (map-side), so a key repeated millions of times
-  collapses inside each task before the shuffle and no group is ever
-  collected into one task;
-* the columns a caller wants are carried as ``first()`` of the group, which is
-  exact because every copy of a consistent key is identical. Catalyst prunes
-  the ones a query does not use, so the shuffle only holds what is needed.
+out (quarantined). Few keys repeat, so the rows are split by them:
+
+* one pass reads the key columns alone and finds the keys that repeat within a
+  file. It is a count with partial sums, so that a key repeated millions of times
+  collapses inside each task before the shuffle. Their list is the filter of the
+  other passes: broadcast up to a checked size, joined by key beyond it;
+* rows of all other keys are valid as they are. They are read with the columns that
+  the caller wants and never grouped, sorted or, below that size, shuffled;
+* rows of repeated keys are compared. Each carries a 64-bit hash of all its values
+  and of its null positions; a key is consistent when the hash agrees across its
+  copies, and its values are the ``first()`` of the group, which is exact because
+  all copies are identical.
 """
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from stormkeep import schemas
+from stormkeep import context, schemas
 from stormkeep.functions.sqltext import ident
 from stormkeep.sources.lake import file_name_of, release_year
 
@@ -36,16 +38,22 @@ def _value_sql(name: str, dtype: T.DataType) -> str:
 def row_fingerprint(df: DataFrame, columns: list[str]) -> Column:
     """A 64-bit hash of the values of ``columns`` and of their null positions.
 
-    Spark's hash skips null inputs, so a bitmask of the null positions is
-    hashed first: a value moved from one null column to another still changes
+    Spark's hash skips null inputs, so the null positions are hashed
+    first: a value moved from one null column to another still changes
     the fingerprint. Fingerprints are only compared between copies of the
     same key in the same file, so two differing copies collide with
     probability about 2^-64.
     """
     types = {f.name: f.dataType for f in df.schema.fields}
-    mask = " + ".join(f"IF({ident(c)} IS NULL, {1 << i}L, 0L)" for i, c in enumerate(columns))
+    nulls = ", ".join(f"{ident(c)} IS NULL" for c in columns)
     values = ", ".join(_value_sql(c, types[c]) for c in columns)
-    return F.expr(f"xxhash64({mask}, {values})")
+    return F.expr(f"xxhash64({nulls}, {values})")
+
+
+def _valued(exprs: dict[str, str]) -> list[Column]:
+    """The named expressions. Plain columns get no alias: the optimizer would try the row
+    hash with every mix of the old and new names."""
+    return [F.col(n) if e == ident(n) else F.expr(e).alias(n) for n, e in exprs.items()]
 
 
 def key_not_null(keys: list[str]) -> Column:
@@ -65,15 +73,30 @@ class ReleaseRows:
         self.file_columns = [f.name for f in schemas.ROWS_SCHEMAS[table_name].fields][1:]
 
     # -- key audit ---------------------------------------------------------
+    @property
+    def _key(self) -> list[str]:
+        return ["source_file", *self.keys]
+
+    @cached_property
+    def repeated(self) -> DataFrame:
+        """The (source_file, key) pairs without nulls that more than one row has."""
+        pairs = (self.rows.where(key_not_null(self.keys)).groupBy(*self._key).count()
+                 .where("count > 1").select(*self._key))
+        found = pairs.limit(context.SMALL_SIDE_ROWS + 1).collect()
+        if len(found) > context.SMALL_SIDE_ROWS:
+            return pairs
+        return F.broadcast(self.rows.sparkSession.createDataFrame(found, pairs.schema))
+
+    def single_rows(self) -> DataFrame:
+        """The rows whose key no other row of their file has."""
+        return self.rows.where(key_not_null(self.keys)).join(self.repeated, self._key, "left_anti")
+
     def key_groups(self, keep: list[str] | dict[str, str] | None = None) -> DataFrame:
-        """One row per (source_file, key) with non-null key parts:
-        ``_copies`` (rows), ``_consistent`` (all copies identical) and the
-        ``keep`` values taken from any copy.
+        """One row per repeated (source_file, key): ``_copies`` (rows), ``_consistent``
+        (all copies identical) and the ``keep`` values taken from any copy.
 
         ``keep`` lists file columns, or maps output names to SQL expressions
-        over the file columns. Expressions are evaluated before the
-        aggregation, which is exact because every copy of a consistent key is
-        identical; fixed-width results keep the aggregation hash-based.
+        over the file columns.
         """
         if keep is None:
             keep = {}
@@ -81,10 +104,9 @@ class ReleaseRows:
             keep = {c: ident(c) for c in keep}
         keep = {n: e for n, e in keep.items() if n not in self.keys}
         fp = row_fingerprint(self.rows, self.file_columns)
-        keyed = self.rows.where(key_not_null(self.keys)).select(
-            "source_file", *self.keys, fp.alias("_fp"),
-            *[F.col(n) if e == ident(n) else F.expr(e).alias(n) for n, e in keep.items()])
-        return keyed.groupBy("source_file", *self.keys).agg(
+        copies = self.rows.join(self.repeated, self._key, "left_semi").select(
+            *self._key, fp.alias("_fp"), *_valued(keep))
+        return copies.groupBy(*self._key).agg(
             F.count(F.lit(1)).alias("_copies"),
             (F.min("_fp") == F.max("_fp")).alias("_consistent"),
             *[F.expr(f"first({ident(n)})").alias(n) for n in keep],
@@ -100,22 +122,22 @@ class ReleaseRows:
     def validated(self, exprs: dict[str, str], order: list[str] | None = None) -> DataFrame:
         """Validated rows as ``data_year``, ``source_file`` and the named SQL
         expressions over the file columns (keys included by name)."""
-        groups = self.key_groups(keep=exprs)
-        data_year = release_year(file_name_of(F.col("source_file")))
+        data_year = release_year(file_name_of(F.col("source_file"))).alias("data_year")
         names = order or list(exprs)
-        return groups.where("_consistent").select(data_year.alias("data_year"), "source_file", *names)
+        single = self.single_rows().select(data_year, "source_file", *_valued({n: ident(n) if n in self.keys else exprs[n] for n in names}))
+        kept_once = self.key_groups(keep=exprs).where("_consistent").select(data_year, "source_file", *names)
+        return single.unionByName(kept_once)
 
     def bad_keys(self) -> DataFrame:
         """(source_file, key) pairs whose copies differ."""
-        return self.key_groups().where(~F.col("_consistent")).select("source_file", *self.keys)
+        return self.key_groups().where(~F.col("_consistent")).select(*self._key)
 
     def quarantine(self) -> DataFrame:
         """Every left-out row with its file and reason ('null_key' or
         'duplicate_key'); all copies of a conflicting key are listed."""
         null_rows = self.rows.where(~key_not_null(self.keys)).withColumn("reason", F.lit("null_key"))
         conflicting = (
-            self.rows.where(key_not_null(self.keys))
-            .join(self.bad_keys(), ["source_file", *self.keys], "left_semi")
+            self.rows.join(self.repeated, self._key, "left_semi").join(self.bad_keys(), self._key, "left_semi")
             .withColumn("reason", F.lit("duplicate_key"))
         )
         data_year = release_year(file_name_of(F.col("source_file")))
@@ -128,7 +150,6 @@ class ReleaseRows:
         """Per source file: ``file_rows``, ``loaded_rows``, ``quarantined_rows``
         and ``repeat_rows`` (exact repeats dropped); they add up."""
         per_key = self.key_groups().groupBy("source_file").agg(
-            F.count(F.when(F.col("_consistent"), F.lit(1))).alias("loaded_rows"),
             F.sum(F.when(F.col("_consistent"), F.col("_copies") - 1).otherwise(F.lit(0))).alias("repeat_rows"),
             F.sum(F.when(~F.col("_consistent"), F.col("_copies")).otherwise(F.lit(0))).alias("conflict_rows"),
         )
@@ -137,12 +158,13 @@ class ReleaseRows:
             F.count_if(~key_not_null(self.keys)).alias("null_key_rows"),
         )
         out = per_file.join(per_key, "source_file", "left").fillna(
-            0, ["loaded_rows", "repeat_rows", "conflict_rows"])
+            0, ["repeat_rows", "conflict_rows"])
+        quarantined = F.col("null_key_rows") + F.col("conflict_rows")
         return out.select(
             "source_file",
             F.col("file_rows").cast("bigint").alias("file_rows"),
-            F.col("loaded_rows").cast("bigint").alias("loaded_rows"),
-            (F.col("null_key_rows") + F.col("conflict_rows")).cast("bigint").alias("quarantined_rows"),
+            (F.col("file_rows") - quarantined - F.col("repeat_rows")).cast("bigint").alias("loaded_rows"),
+            quarantined.cast("bigint").alias("quarantined_rows"),
             F.col("repeat_rows").cast("bigint").alias("repeat_rows"),
         )
 
@@ -152,8 +174,10 @@ class ReleaseRows:
         repeated row on its own): ``source_file``, the key columns and
         ``violations``: 'null_key', 'duplicate_key', then 'width:<COLUMN>'
         for each text longer than its declared width, in file column order."""
+        # Only rows of repeated keys meet by key; a file's rows without a key do not gather in one task.
         bad = self.bad_keys().withColumn("_dup", F.lit(True))
-        flagged = self.rows.join(bad, ["source_file", *self.keys], "left")
+        flagged = (self.rows.where(~key_not_null(self.keys)).unionByName(self.single_rows()).withColumn("_dup", F.lit(None).cast("boolean"))
+                   .unionByName(self.rows.join(self.repeated, self._key, "left_semi").join(bad, self._key, "left")))
         checks = [
             F.when(~key_not_null(self.keys), F.lit("null_key")),
             F.when(F.col("_dup"), F.lit("duplicate_key")),

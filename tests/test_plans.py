@@ -37,6 +37,18 @@ def test_counting_reads_no_curated_text(spark):
     assert "SortAggregate" not in text  # fixed-width values keep the validation hash-based
 
 
+@pytest.mark.parametrize("name", ["events_by_state", "curate_details", "loaded_details"])
+def test_validation_neither_sorts_nor_moves_single_rows(spark, name):
+    """Rows whose key does not repeat meet only the broadcast list of those that do."""
+    cd = CurrentData(spark, data_dir("sf0.001"))
+    single = plan_text(cd.release_rows("details").single_rows())
+    assert "BroadcastHashJoin" in single and "Exchange hashpartitioning" not in single and "Aggregate" not in single
+    text = plan_text(getattr(jobs, name)(spark, data_dir("sf0.001")))
+    if "SortAggregate" in text:  # where text is carried, only copies of repeated keys are sorted
+        assert "LeftSemi" in text[text.index("SortAggregate"):]
+    assert "SortMergeJoin" not in text and "LeftAnti" in text
+
+
 def test_year_filter_prunes_partitions(spark, scratch):
     layouts = Layouts(spark, scratch)
     write_by_year(CurrentData(spark, data_dir("sf0.001")).curated_details(), layouts.path("details", "by_year"))
