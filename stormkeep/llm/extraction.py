@@ -9,7 +9,9 @@ its core; an enclosing ``article`` or ``main`` element ends the climb.
 
 Elements that are never part of the text (scripts, menus, forms, adverts,
 reader comments) are left out before, by tag and by the words of their class,
-id and role. Such a word may also stand on a frame around the whole page. So an
+id and role. Headings and paragraphs of an article are its text whatever they are
+called (``related-work``), and within it a name counts only if all its words do.
+Such a word may also stand on a frame around the whole page. So an
 element stays if it holds the longest ``article`` or ``main`` element or most of
 the text; pages where that is so are read once more.
 """
@@ -31,10 +33,10 @@ BLOCKS = frozenset(
     "figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr html legend li main menu nav ol p pre search section "
     "summary table tbody td tfoot th thead tr ul".split())
 NO_TEXT = frozenset(
-    "aside audio button canvas datalist dialog footer form head iframe input label math menu nav noscript object "
+    "aside audio button canvas datalist dialog footer form head iframe input menu nav noscript object "
     "option script search select style svg template textarea title video".split())
 # Elements whose text nobody reads as part of a page.
-UNREAD = frozenset("button canvas datalist head iframe math object option script select style svg template textarea title".split())
+UNREAD = frozenset("button canvas datalist head iframe object option script select style svg template textarea title".split())
 # Words of class, id or role that mark what is around an article.
 AROUND = frozenset(
     "ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs complementary consent contentinfo "
@@ -42,6 +44,9 @@ AROUND = frozenset(
     "pager pagination popup promo promoted promotion related search share sharing sidebar skip social sponsor "
     "sponsored subscribe subscription tags toolbar widget".split())
 ALWAYS_AROUND = frozenset("comment comments disqus respond replies".split())
+# Words that say nothing about the other words of a name.
+NEUTRAL = frozenset("area bar block box buttons container form icons inner items links list outer section signup top wrap".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 WITHIN = frozenset("article body content entry main page post story text wrapper".split())
 # An element that starts ends an open one of these kinds.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"tr", "td", "th"}}
@@ -53,6 +58,16 @@ def _names(attributes: list[tuple[str, str | None]]) -> set[str]:
     return set(_NAME.findall(" ".join(values.get(k) or "" for k in ("class", "id", "role")).lower()))
 
 
+def _wholly_around(attributes: list[tuple[str, str | None]]) -> bool:
+    """Whether all words of one name mark what is around an article."""
+    values = dict(attributes)
+    for name in " ".join(values.get(k) or "" for k in ("class", "id", "role")).lower().split():
+        words = {w for w in _NAME.findall(name) if len(w) > 1} - NEUTRAL
+        if words and words <= AROUND | ALWAYS_AROUND:
+            return True
+    return False
+
+
 def _is_around(tag: str, attributes: list[tuple[str, str | None]], in_article: bool) -> bool:
     if tag in NO_TEXT or tag == "header" and not in_article:
         return True
@@ -61,6 +76,10 @@ def _is_around(tag: str, attributes: list[tuple[str, str | None]], in_article: b
     values = dict(attributes)
     if "hidden" in values or (values.get("aria-hidden") or "").lower() == "true":
         return True
+    if tag in HEADINGS or tag == "p" and in_article:
+        return False
+    if (tag == "p" or in_article) and not _wholly_around(attributes):
+        return False
     names = _names(attributes)
     return bool(names & ALWAYS_AROUND or names & AROUND and not names & WITHIN and tag != "article")
 

@@ -30,6 +30,15 @@ def test_article(page):
     assert extraction.main_text(page) == WANTED
 
 
+def test_parts_of_an_article_stay_whatever_they_are_called():
+    parts = ["<h2 id=related-work>Related work</h2>", "<h2 id=search>Search</h2>", "<p class=social-history>They met often.</p>",
+             "<div class=search-trees>Trees are searched.</div>", "<p>Let <math><mi>x</mi></math> be <label>small</label>.</p>"]
+    wanted = ["Related work", "Search", "They met often.", "Trees are searched.", "Let x be small."]
+    for frame in ("<article>{}</article>", "<main><article class=post>{}</article></main>"):
+        page = "<body>" + "".join(AROUND) + frame.format(ARTICLE + "".join(parts) + "<div class='ad-box'>Buy</div>") + "".join(AFTER)
+        assert extraction.main_text(page) == "\n".join([WANTED, *wanted])
+
+
 @pytest.mark.parametrize("page, text", [
     (None, ""), ("", ""), ("<html></html>", ""), ("just words", "just words"), ("<p>a\n b<br>c", "a b c"), ("</div></p>x<", "x<"),
     ("<b>" * 3000 + "deep", "deep"), ("<p>&#233;&nbsp;&lt;p&gt;", "é <p>"),
