@@ -7,8 +7,8 @@ keeps the nearest it has met. A query walks the graph greedily: it looks at the
 links of the nearest nodes found so far until none of them is new.
 
 Equal vectors are one node, so a vector that very many rows share costs no more
-than any other. Graph and search compare vectors rounded to one byte a
-component; the final distances are those of the vectors themselves.
+than any other. Graph and search compare the vectors themselves, so tight groups and
+vectors of very different lengths are told apart as well as any others.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from stormkeep import context
 
@@ -38,16 +39,17 @@ def _valid(vectors: DataFrame, id_column: str, vector_column: str) -> DataFrame:
     return rows.where(F.size("vector") == (usual[0].n if usual else 0))
 
 
-def _coded(vector: Column, scale: float) -> Column:
+def _coded(vector: Column, kind: str) -> Column:
+    """The components as bytes of the numpy type ``kind``."""
     @F.pandas_udf("binary")
     def of(batch: pd.Series) -> pd.Series:
-        return pd.Series([np.clip(np.rint(v * (127 / scale)), -127, 127).astype(np.int8).tobytes() for v in batch], dtype=object)
+        return pd.Series([v.astype(kind).tobytes() for v in batch], dtype=object)
 
     return of(vector)
 
 
-def _matrix(codes: pd.Series) -> np.ndarray:
-    return np.frombuffer(b"".join(codes), np.int8).reshape(len(codes), -1).astype(np.float32)
+def _matrix(codes: pd.Series, kind: str) -> np.ndarray:
+    return np.frombuffer(b"".join(codes), kind).reshape(len(codes), -1).astype(np.float64)
 
 
 def _nearest(rows: pd.DataFrame, keep: int) -> pd.DataFrame:
@@ -56,10 +58,10 @@ def _nearest(rows: pd.DataFrame, keep: int) -> pd.DataFrame:
     return rows[rows.groupby("node").cumcount() < keep]
 
 
-def _compare(rows: pd.DataFrame) -> pd.DataFrame:
+def _compare(rows: pd.DataFrame, kind: str) -> pd.DataFrame:
     """Compare the members of each centre; for each, the nearest it meets."""
     rows = rows.sort_values(["centre", "member"])
-    members, codes = rows["member"].to_numpy(), _matrix(rows["code"])
+    members, codes = rows["member"].to_numpy(), _matrix(rows["code"], kind)
     starts = np.flatnonzero(np.diff(rows["centre"].to_numpy(), prepend=-1 - rows["centre"].iloc[0]))
     nodes, near, distances = [], [], []
     for start, end in zip(starts, [*starts[1:], len(rows)]):
@@ -67,6 +69,7 @@ def _compare(rows: pd.DataFrame) -> pd.DataFrame:
             here, ids = codes[at:min(end, at + GROUP)], members[at:min(end, at + GROUP)]
             if len(ids) < 2:
                 continue
+            here = here - here[0]  # small differences of long vectors would be lost in their squares
             norms = (here * here).sum(axis=1)
             apart = norms[:, None] + norms - 2 * here @ here.T
             np.fill_diagonal(apart, np.inf)
@@ -85,10 +88,10 @@ def _bucket(column: str, buckets: int) -> Column:
     return F.pmod(F.xxhash64(column), F.lit(buckets)).alias("bucket")
 
 
-def neighbour_graph(nodes: DataFrame, count: int, rounds: int = ROUNDS) -> DataFrame:
+def neighbour_graph(nodes: DataFrame, count: int, kind: str, rounds: int = ROUNDS) -> DataFrame:
     """``node``, ``near``, ``distance``: for each of the ``count`` nodes the nearest found.
 
-    ``nodes`` has ``node`` and ``code``.
+    ``nodes`` has ``node`` and ``code``, the vector as bytes of the numpy type ``kind``.
     """
     schema, buckets = "node long, near long, distance float", 1 + count // BUCKET_NODES
     groups = 1 + count // GROUP
@@ -97,7 +100,7 @@ def neighbour_graph(nodes: DataFrame, count: int, rounds: int = ROUNDS) -> DataF
     graph = None
     for _ in range(rounds):
         met = (links.join(nodes.withColumnRenamed("node", "member"), "member")
-               .groupBy(_bucket("centre", buckets)).applyInPandas(lambda rows: _compare(rows), schema))
+               .groupBy(_bucket("centre", buckets)).applyInPandas(lambda rows: _compare(rows, kind), schema))
         best = (met if graph is None else graph.union(met)).groupBy(_bucket("node", buckets))
         graph = context.cut_lineage(best.applyInPandas(lambda rows: _nearest(rows, LINKS), schema))
         links = both_ways(graph).toDF("centre", "member")
@@ -109,23 +112,23 @@ def both_ways(graph: DataFrame) -> DataFrame:
     return graph.select("node", "near").union(graph.select("near", "node")).distinct()
 
 
-def _distances(nodes: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
+def _distances(nodes: pd.DataFrame, asked: pd.DataFrame, kind: str) -> pd.DataFrame:
     """Distances from the queries to the nodes that they ask for, all of one bucket."""
-    places, codes = pd.Index(nodes["node"]), _matrix(nodes["code"]) if len(nodes) else None
+    places, codes = pd.Index(nodes["node"]), _matrix(nodes["code"], kind) if len(nodes) else None
     found = []
     for query, code, wanted in zip(asked["query"], asked["code"], asked["wanted"]):
-        apart = codes[places.get_indexer(wanted)] - np.frombuffer(code, np.int8).astype(np.float32)
+        apart = codes[places.get_indexer(wanted)] - np.frombuffer(code, kind).astype(np.float64)
         found.append(pd.DataFrame({"query": query, "node": wanted, "distance": (apart * apart).sum(axis=1), "seen": False}))
     return pd.concat(found) if found else pd.DataFrame({"query": [], "node": [], "distance": [], "seen": []})
 
 
-def walk(queries: DataFrame, nodes: DataFrame, graph: DataFrame, count: int, beam: int = BEAM) -> DataFrame:
+def walk(queries: DataFrame, nodes: DataFrame, graph: DataFrame, count: int, kind: str, beam: int = BEAM) -> DataFrame:
     """``query``, ``node``, ``distance`` of the nearest nodes that greedy search finds.
 
     ``queries`` has ``query``, the ``node`` of the graph where it starts, and its ``code``.
     """
     links, buckets = context.cut_lineage(both_ways(graph)), 1 + count // BUCKET_NODES
-    held = queries.select("query", "node", F.lit(0.0).cast("float").alias("distance"), F.lit(False).alias("seen"))
+    held = queries.select("query", "node", F.lit(0.0).alias("distance"), F.lit(False).alias("seen"))
     nearest = Window.partitionBy("query").orderBy("distance", "node")
     for _ in range(MAX_STEPS):
         fresh = held.where(~F.col("seen"))
@@ -136,7 +139,7 @@ def walk(queries: DataFrame, nodes: DataFrame, graph: DataFrame, count: int, bea
         asked = (wanted.groupBy("query", _bucket("node", buckets)).agg(F.collect_list("node").alias("wanted"))
                  .join(queries.select("query", "code"), "query"))
         met = (nodes.groupBy(_bucket("node", buckets)).cogroup(asked.groupBy("bucket"))
-               .applyInPandas(_distances, "query long, node long, distance float, seen boolean"))
+               .applyInPandas(lambda here, wants: _distances(here, wants, kind), "query long, node long, distance double, seen boolean"))
         held = held.withColumn("seen", F.lit(True)).union(met).withColumn("place", F.row_number().over(nearest))
         held = context.cut_lineage(held.where(F.col("place") <= beam).drop("place"))
     return held.drop("seen")
@@ -155,15 +158,16 @@ def search(vectors: DataFrame, is_query: Column, k: int = 10, beam: int = BEAM,
     rows = _valid(vectors, id_column, vector_column)
     chosen = vectors.where(is_query).select(F.col(id_column).cast("long").alias("id")).distinct()
     distinct = context.cut_lineage(rows.groupBy("vector").agg(F.min("id").alias("node")))
-    largest = F.array_max(F.transform("vector", F.abs))
-    size = distinct.agg(F.count("*").alias("n"), F.percentile_approx(largest, 0.99).alias("scale")).first()
-    nodes = context.cut_lineage(distinct.select("node", _coded(F.col("vector"), size.scale or 1.0).alias("code")))
-    graph = neighbour_graph(nodes, size.n)
+    count = distinct.count()
+    kind = "<f4" if vectors.schema[vector_column].dataType.elementType == T.FloatType() else "<f8"
+    nodes = context.cut_lineage(distinct.select("node", _coded(F.col("vector"), kind).alias("code")))
+    graph = neighbour_graph(nodes, count, kind)
     places = context.cut_lineage(rows.join(distinct, "vector").select("id", "node").distinct())
     queries = places.join(chosen, "id").select(F.col("id").alias("query"), "node").join(nodes, "node")
     queries = context.cut_lineage(queries)
-    found = walk(queries, nodes, graph, size.n, beam)
-    # Rounded distances choose the candidates, with some to spare; the vectors themselves rank them.
+    found = walk(queries, nodes, graph, count, kind, beam)
+    # Each node has another row than the query's, but for its own: k + 1 nodes hold the k nearest rows. Some more
+    # are taken, since sums in another order may differ in their last digit.
     near = found.withColumn("place", F.row_number().over(Window.partitionBy("query").orderBy("distance", "node")))
     near = near.where(F.col("place") <= 4 * k + 10)
     first = Window.partitionBy("node").orderBy("id")

@@ -54,3 +54,27 @@ def test_neighbours(spark):
     few = neighbours.search(frame.where("vec_id < 3 or vec_id >= 3000"), F.col("vec_id") == 0).collect()
     assert sorted(r.vec_id for r in few) == [1, 2]
     assert neighbours.search(frame.limit(0), F.lit(True)).count() == 0
+
+
+def recall(got, vectors: dict[int, list[float]]) -> float:
+    """The share of true neighbours found for every hundredth vector; as near as the tenth counts."""
+    ids, matrix = np.array(list(vectors)), np.array(list(vectors.values()), float)
+    hits = []
+    for query in ids[ids % 100 == 0]:
+        apart = np.sqrt(((matrix - np.array(vectors[query], float)) ** 2).sum(axis=1))
+        tenth = np.sort(apart[ids != query])[9]
+        hits.append((got[got.query_id == query].score <= tenth * (1 + 1e-9)).sum() / 10)
+    return float(np.mean(hits))
+
+
+def test_tight_groups_and_mixed_lengths(spark):
+    """Near-copies a ten-thousandth apart, and some vectors a thousand times longer than the rest."""
+    rng = np.random.default_rng(10)
+    unit = rng.normal(size=(900, 16))
+    unit /= np.linalg.norm(unit, axis=1)[:, None]
+    unit[600:] = unit[0] + rng.normal(size=(300, 16)) * 1e-4 / 4
+    mixed = rng.normal(size=(900, 16)) * np.where(np.arange(900) % 30 == 7, 1000.0, 1.0)[:, None]
+    for matrix in (unit, mixed):
+        vectors = dict(enumerate(matrix.astype("float32").tolist()))
+        frame = spark.createDataFrame(list(vectors.items()), "vec_id long, embedding array<float>")
+        assert recall(neighbours.search(frame, F.col("vec_id") % 100 == 0).toPandas(), vectors) >= 0.9
