@@ -6,15 +6,17 @@ by position.
 
 A common word stands in a text a million times over, so places are not shuffled
 one by one: texts are taken in blocks, and a block lists each of its distinct words
-once and writes its texts as numbers in that list. A word then has one row for each
-block, and what meets in a task is one block.
+once and writes its texts as numbers in that list. The list is dealt into buckets by
+the words' hashes. A bucket brings equal words of all blocks together; their ids go
+back to the blocks, and what meets in a task then is one block.
 """
 
 from __future__ import annotations
 
 import uuid
-from array import array
+import zlib
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -32,8 +34,8 @@ BLOCK_PLACES = 4_000_000  # words at which it ends, distinct or not
 TEXTS = 500  # texts put together at once
 ONE_PIECE = r"(?s:.+)"  # a word is encoded whole
 
-# A word's place in the corpus is one value: task, block of the task, place in the block's list.
-BLOCK_BITS, SLOT_BITS = 16, 27
+BLOCK_BITS = 16  # a block's number is its task's number and its place among the task's blocks
+CUT = ["block", "id", "places", "bucket", "words", "lengths", "slots"]
 
 
 def _packed(numbers: np.ndarray) -> bytes:
@@ -45,63 +47,76 @@ def _unpacked(data: bytes) -> np.ndarray:
     return np.frombuffer(zstandard.decompress(data), np.uint8).reshape(4, -1).T.copy().view("<u4").ravel()
 
 
-def _blocks(split, block_words: int, block_places: int):
-    """Texts as numbers in their block's list of words; the list follows in a row of its own."""
+def _shares(words: list[str], buckets: int) -> Iterator[tuple[int, bytes, bytes, bytes]]:
+    """A block's words dealt by hash: bucket, the words end to end, their lengths, the steps between their slots."""
+    dealt = np.fromiter((zlib.crc32(w.encode()) % buckets for w in words), np.int64, len(words))
+    order = np.argsort(dealt, kind="stable")
+    starts = np.flatnonzero(np.diff(dealt[order], prepend=-1))
+    for slots in np.split(order, starts[1:]):
+        share = [words[slot] for slot in slots]
+        lengths = np.fromiter(map(len, share), np.int64, len(share))
+        yield (int(dealt[slots[0]]), zstandard.compress("".join(share).encode(), 3), _packed(lengths),
+               _packed(np.diff(slots, prepend=0)))
+
+
+def _blocks(split, buckets: int, block_words: int, block_places: int):
+    """Texts as numbers in their block's list of words; the list follows in rows of its own, one a bucket."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         find, partition, number = split.function(), TaskContext.get().partitionId() << BLOCK_BITS, 0
         words: dict[str, int] = {}
-        places, schema = 0, None
+        places, id_type = 0, None
+
+        def texts(ids, packed):
+            nothing = [pa.nulls(len(packed), kind) for kind in (pa.int32(), pa.binary(), pa.binary(), pa.binary())]
+            return pa.RecordBatch.from_arrays([pa.array([partition + number] * len(packed), pa.int64()), ids,
+                                               pa.array(packed, pa.binary()), *nothing], CUT)
 
-        def rows(ids, packed, listed):
-            columns = [pa.array([partition + number] * len(packed), pa.int64()), ids,
-                       pa.array(packed, pa.binary()), pa.array(listed, pa.list_(pa.string()))]
-            return pa.RecordBatch.from_arrays(columns, ["block", "id", "places", "words"])
+        def listed():
+            dealt, *packed = zip(*_shares(list(words), buckets))
+            return pa.RecordBatch.from_arrays([pa.array([partition + number] * len(dealt), pa.int64()), pa.nulls(len(dealt), id_type),
+                                               pa.nulls(len(dealt), pa.binary()), pa.array(dealt, pa.int32()),
+                                               *(pa.array(column, pa.binary()) for column in packed)], CUT)
 
         for batch in batches:
-            first, packed, schema = 0, [], batch.schema
+            first, packed, id_type = 0, [], batch.schema.field(0).type
             for text in batch.column(1):
                 found = find(text.as_py() or "")
                 numbers = np.fromiter((words.setdefault(w, len(words)) for w in found), np.int32, len(found))
                 packed.append(_packed(numbers))
                 places += len(found)
                 if len(words) >= block_words or places >= block_places:
-                    yield rows(batch.column(0)[first:first + len(packed)], packed, [None] * len(packed))
-                    yield rows(pa.nulls(1, schema.field(0).type), [None], [list(words)])
+                    yield texts(batch.column(0)[first:first + len(packed)], packed)
+                    yield listed()
                     first, packed, words, places, number = first + len(packed), [], {}, 0, number + 1
             if packed:
-                yield rows(batch.column(0)[first:], packed, [None] * len(packed))
+                yield texts(batch.column(0)[first:], packed)
         if words:
-            yield rows(pa.nulls(1, schema.field(0).type), [None], [list(words)])
+            yield listed()
 
     return cut
 
 
 def _encoder(ranks):
-    """The ids of words that come in order, packed for the blocks that they return to."""
+    """The ids of each block's words, from rows that come in order of their buckets."""
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        whole, last, ids = vocabulary.encoding(ranks.value, ONE_PIECE), None, []
-        known: dict[int, tuple[array, array, array]] = {}  # by block: places of words, how many ids each has, the ids
-        held = 0
-
-        def rows():
-            columns = [[_packed(np.frombuffer(numbers, np.uint32)) for numbers in kind] for kind in zip(*known.values())]
-            return pa.RecordBatch.from_arrays([pa.array(known, pa.int64()), *[pa.array(c, pa.binary()) for c in columns]],
-                                              ["block", "slots", "counts", "ids"])
-
+        whole, last = vocabulary.encoding(ranks.value, ONE_PIECE), None
+        known: dict[str, list[int]] = {}  # words of one bucket: each distinct word is encoded once
         for batch in batches:
-            for word, at in zip(*(column.to_pylist() for column in batch.columns)):
-                if word != last:  # each distinct word is encoded once
-                    last, ids = word, whole.encode_ordinary(word)
-                slots, counts, flat = known.setdefault(at >> SLOT_BITS, (array("I"), array("I"), array("I")))
-                slots.append(at & (1 << SLOT_BITS) - 1)
-                counts.append(len(ids))
-                flat.extend(ids)
-                held += len(ids)
-            if held >= BLOCK_PLACES:
-                yield rows()
-                known, held = {}, 0
-        if known:
-            yield rows()
+            for bucket, block, words, lengths, slots in zip(*(column.to_pylist() for column in batch.columns)):
+                if bucket != last:
+                    last, known = bucket, {}
+                text, ends = zstandard.decompress(words).decode(), np.cumsum(_unpacked(lengths)).tolist()
+                found = []
+                for start, end in zip([0, *ends], ends):
+                    word = text[start:end]
+                    ids = known.get(word)
+                    if ids is None:
+                        ids = known[word] = whole.encode_ordinary(word)
+                    found.append(ids)
+                counts = np.fromiter(map(len, found), np.int64, len(found))
+                flat = np.fromiter(chain.from_iterable(found), np.int64, int(counts.sum()))
+                columns = [pa.array([value], pa.binary()) for value in (slots, _packed(counts), _packed(flat))]
+                yield pa.RecordBatch.from_arrays([pa.array([block], pa.int64()), *columns], ["block", "slots", "counts", "ids"])
 
     return encode
 
@@ -109,7 +124,8 @@ def _encoder(ranks):
 def _assemble(texts: pa.Table, words: pa.Table) -> pa.Table:
     """The ids of each text of one block, from the ids of the block's words."""
     if words.num_rows:
-        slots, counts, ids = (np.concatenate([_unpacked(p) for p in words[c].to_pylist()]) for c in ("slots", "counts", "ids"))
+        slots = np.concatenate([np.cumsum(_unpacked(p)) for p in words["slots"].to_pylist()])
+        counts, ids = (np.concatenate([_unpacked(p) for p in words[c].to_pylist()]) for c in ("counts", "ids"))
         lists = pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(counts)]).astype(np.int32), ids.view(np.int32))
         at = np.empty(len(slots), np.int32)
         at[slots] = np.arange(len(slots), dtype=np.int32)
@@ -136,12 +152,13 @@ def encode(documents: DataFrame, ranks: dict[bytes, int], id_column: str = "doc_
     spark = documents.sparkSession
     rows = documents.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"))
     id_field = T.StructField("id", rows.schema["id"].dataType)
-    cut = T.StructType([T.StructField("block", T.LongType()), id_field, T.StructField("places", T.BinaryType()),
-                        T.StructField("words", T.ArrayType(T.StringType()))])
-    cuts = rows.mapInArrow(_blocks(vocabulary.Splitter(), block_words, block_places), cut)
+    kinds = [T.LongType(), id_field.dataType, T.BinaryType(), T.IntegerType(), T.BinaryType(), T.BinaryType(), T.BinaryType()]
+    cut = T.StructType([T.StructField(name, kind) for name, kind in zip(CUT, kinds)])
+    buckets = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    cuts = rows.mapInArrow(_blocks(vocabulary.Splitter(), buckets, block_words, block_places), cut)
     blocks = _in_buckets(cuts)  # read twice, as a second cut could differ
-    words = blocks.where("words is not null").select("block", F.posexplode("words").alias("slot", "word"))
-    words = words.select("word", (F.shiftleft("block", SLOT_BITS) + F.col("slot")).alias("at")).repartition("word").sortWithinPartitions("word")
+    words = blocks.where("bucket is not null").select("bucket", "block", "words", "lengths", "slots")
+    words = words.repartition("bucket").sortWithinPartitions("bucket")
     known = words.mapInArrow(_encoder(spark.sparkContext.broadcast(ranks)), "block long, slots binary, counts binary, ids binary")
     texts = blocks.where("places is not null").select(F.col("block").alias("of"), "id", "places")
     whole = texts.groupBy("of").cogroup(known.groupBy("block")).applyInArrow(
