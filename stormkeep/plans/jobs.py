@@ -17,7 +17,7 @@ from stormkeep import schemas
 from stormkeep.functions import datetimes as dt
 from stormkeep.functions.sqltext import ident
 from stormkeep.functions.text import as_text
-from stormkeep.operators import analytics as an, curation, insights
+from stormkeep.operators import analytics as an, curation, insights, storms
 from stormkeep.operators import releases as rel
 from stormkeep.plans.current import CurrentData
 from stormkeep.sources import index_pages as pages, lake
@@ -299,6 +299,20 @@ def episode_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return insights.episode_summary(CurrentData.of(spark, data_dir).validated("details", exprs))
 
 
+def storms_without_episode(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events without an episode, as all old ones, put together to storms by state and time."""
+    exprs = {**curation.curated_details_exprs(), "EPISODE_ID": ident("EPISODE_ID")}
+    return storms.storms(CurrentData.of(spark, data_dir).validated("details", exprs).where("EPISODE_ID IS NULL"))
+
+
+def double_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events that look like one happening entered twice under different ids."""
+    curated = curation.curated_details_exprs()
+    exprs = {c: curated[c] for c in ("BEGIN_TIMESTAMP", "END_TIMESTAMP")}
+    exprs |= {c: ident(c) for c in ("EVENT_ID", "STATE", "CZ_TYPE", "CZ_FIPS", "EVENT_TYPE", "BEGIN_LOCATION")}
+    return storms.double_reports(CurrentData.of(spark, data_dir).validated("details", exprs))
+
+
 def month_number_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     """The month mapping called from SQL over the registered raw details view,
     for every distinct month name and date-text month (null included)."""
