@@ -17,11 +17,11 @@ from __future__ import annotations
 
 import math
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, count
 
 import numpy as np
 import pandas as pd
@@ -36,6 +36,7 @@ SIGNS = {
 WORD = re.compile(r"[^\W\d_]+")
 # A sign before a letter, or a letter three times in a row.
 DISGUISED = re.compile(rf"[{re.escape(''.join(SIGNS))}][^\W\d_]|([^\W\d_])\1\1")
+STRETCHED = re.compile(r"(.)\1\1")  # all that can look disguised in a string of letters only
 DOTTED = re.compile(r"\S(?:([._-])\S)(?:\1\S){2,}")  # i.d.i.o.t
 LONGEST = 30  # letters of the longest disguised word that is decoded
 PREFIXES = range(3, 9)
@@ -103,7 +104,7 @@ def tokens_of(text: str | None) -> Counter:
 def words_of(token: str, letters: LetterModel) -> list[str]:
     """The words written in a token and, where it looks disguised, the one it is read as."""
     written = token.strip(".,;:?!\"'()")
-    if written.isalpha() and not DISGUISED.search(written):
+    if written.isalpha() and not STRETCHED.search(written):
         return [written]
     words = WORD.findall(token)
     if len(written) <= 2 * LONGEST and DOTTED.fullmatch(written):
@@ -115,11 +116,6 @@ def words_of(token: str, letters: LetterModel) -> list[str]:
     return words
 
 
-def terms_of(word: str) -> list[str]:
-    """A word, and its beginnings marked by a star."""
-    return [word, *(word[:n] + "*" for n in PREFIXES if len(word) >= n)]
-
-
 def _weight(toxic: float, clean: float, n_toxic: int, n_clean: int) -> float:
     """Log ratio of the shares of toxic and clean documents that hold a term; one
     document is added to the toxic ones, and as large a share to the others."""
@@ -162,16 +158,21 @@ class ToxicityModel:
 
     def valuer(self, own: int | None = None):
         """A function from a token to the weight of its strongest term, or 0. ``own`` is the
-        label of a training document, whose own share of the term counts is taken off."""
+        label of a training document, whose own share of the term counts is taken off.
+        It remembers every token until its ``cache_clear`` is called."""
         minus_toxic, minus_clean = own == 1, own == 0
         n_toxic, n_clean = self.n_toxic - minus_toxic, self.n_clean - minus_clean
         weights = {t: _weight(a - minus_toxic, max(0, b - minus_clean), n_toxic, n_clean) for t, (a, b) in self.counts.items()}
-        heads = {t.rstrip("*")[:3] for t in self.counts}
+        heads = defaultdict(set)  # first letters of terms, with the lengths of beginnings; 0 is a whole word
+        for term in self.counts:
+            heads[term.rstrip("*")[:3]].add(len(term) - 1 if term.endswith("*") else 0)
 
-        @lru_cache(200_000)
+        @lru_cache(None)
         def value(token: str) -> float:
-            found = [weights.get(t, 0.0) for w in words_of(token, self.letters) if w[:3] in heads for t in terms_of(w)]
-            best = max(found, default=0.0)
+            best = 0.0
+            for word in words_of(token, self.letters):
+                for n in heads.get(word[:3], ()):
+                    best = max(best, weights.get(word[:n] + "*" if n else word, 0.0))
             return best if best > LEAST_WEIGHT else 0.0
 
         return value
@@ -185,28 +186,43 @@ class ToxicityModel:
             value = model.valuer()
             for batch in texts:
                 rows = np.array([_summary(t, value) for t in batch]).reshape(len(batch), -1)
+                value.cache_clear()
                 yield pd.Series(1 / (1 + np.exp(-np.clip(rows @ model.weights, -30, 30))) if len(rows) else [], dtype="float64")
 
         return of(text)
 
 
-def _term_counts(texts: DataFrame, letters: LetterModel, wanted: frozenset[str] | None = None) -> DataFrame:
-    """``term`` and the number ``n`` of ``texts`` that hold it; of ``wanted`` terms only, if given."""
-    heads = wanted and {t.rstrip("*")[:3] for t in wanted}
+def _terms_held(texts: pd.Series, letters: LetterModel, wanted: frozenset[str] | None) -> pd.DataFrame:
+    """``term`` and the number ``n`` of ``texts`` that hold it, for the texts of one batch.
+
+    The terms of a word are the word and its beginnings, which a star marks. Words and terms
+    are numbered, so that the terms of a word are looked up once for all texts.
+    """
+    words = defaultdict(count().__next__)
+
+    @lru_cache(None)
+    def numbers(token: str) -> tuple[int, ...]:
+        return tuple([words[w] for w in words_of(token, letters)])
+
+    held = [np.fromiter(chain.from_iterable(map(numbers, tokens_of(text))), "int32") for text in texts]
+    terms = defaultdict(count().__next__) if wanted is None else dict(zip(wanted, count()))
+    number = terms.__getitem__ if wanted is None else lambda term: terms.get(term, -1)
+    # Where a word is too short for a beginning, the word itself stands again.
+    columns = [[number(w[:n] + "*" if len(w) >= n else w) for w in words] for n in PREFIXES]
+    of_word = np.array([[number(w) for w in words], *columns], dtype="int32").T.copy()
+    n = np.zeros(len(terms) + 1, dtype="int64")  # the last one counts unwanted terms
+    for places in held:
+        n[of_word[places]] += 1  # once a text, however often a term stands in it
+    return pd.DataFrame({"term": pd.Series(list(terms), dtype=str), "n": n[:-1]}).query("n > 0")
 
-    def terms(token: str) -> list[str]:
-        held = [t for w in words_of(token, letters) if heads is None or w[:3] in heads for t in terms_of(w)]
-        return held if wanted is None else [t for t in held if t in wanted]
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        cached = lru_cache(100_000)(terms)
+def _term_counts(texts: DataFrame, letters: LetterModel, wanted: frozenset[str] | None = None) -> DataFrame:
+    """``term`` and the number ``n`` of ``texts`` that hold it; of ``wanted`` terms only, if given."""
+    def count_held(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            held = Counter()
-            for text in batch["text"]:
-                held.update(set(chain.from_iterable(map(cached, tokens_of(text)))))
-            yield pd.DataFrame({"term": list(held), "n": list(held.values())}).astype({"term": str, "n": "int64"})
+            yield _terms_held(batch["text"], letters, wanted)
 
-    return texts.select("text").mapInPandas(count, "term string, n bigint").groupBy("term").agg(F.sum("n").alias("n"))
+    return texts.select("text").mapInPandas(count_held, "term string, n bigint").groupBy("term").agg(F.sum("n").alias("n"))
 
 
 def fit(documents: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED, max_terms: int = MAX_TERMS,
@@ -238,6 +254,8 @@ def fit(documents: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLE
         for batch in batches:
             rows = [_summary(text, values[own]) for text, own in zip(batch["text"], batch["toxic"])]
             yield pd.DataFrame({"row": rows, "toxic": batch["toxic"].to_list()})
+            for value in values:
+                value.cache_clear()
 
     seen = known.select("text", "toxic").mapInPandas(summaries, "row array<double>, toxic int").toPandas()
     rows = np.array(seen["row"].to_list(), dtype=float).reshape(len(seen), 7)

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 
+import pandas as pd
 from pyspark.sql import functions as F
 
 from stormkeep.llm import toxicity
@@ -45,3 +47,25 @@ def test_without_labels(spark, documents):
     model = toxicity.fit(documents(ODD), none)
     assert all(r[0] < 0.5 for r in documents(ODD).select(model.score(F.col("text"))).collect())
     assert toxicity.reject_toxic(documents([]), none).count() == 0
+
+
+def test_each_token_is_read_once(monkeypatch):
+    read, words_of = Counter(), toxicity.words_of
+    monkeypatch.setattr(toxicity, "words_of", lambda token, letters: read.update([token]) or words_of(token, letters))
+    value = toxicity.ToxicityModel(toxicity.LetterModel({}), {"nit*": (50, 0)}, 50, 500).valuer()
+    tokens = [f"nit{i}" for i in range(250_000)]
+    assert list(map(value, tokens)) == list(map(value, tokens)) and value("nitwit") > value("knit") == 0
+    assert set(read.values()) == {1}
+
+
+def test_texts_that_hold_a_term():
+    texts = pd.Series([None, "", "to tone toned", "Tone, tone! don't", "a b c d", "stonework stoneworks"])
+    letters = toxicity.LetterModel({})
+    found = toxicity._terms_held(texts, letters, None)
+    expected = Counter()
+    for text in texts:
+        words = {w for token in toxicity.tokens_of(text) for w in toxicity.words_of(token, letters)}
+        expected.update(words | {w[:n] + "*" for w in words for n in range(3, 9) if len(w) >= n})
+    assert dict(zip(found["term"], found["n"])) == expected and expected["ton*"] == expected["tone"] == 2
+    some = toxicity._terms_held(texts, letters, frozenset(["tone", "stonewor*", "river"]))
+    assert dict(zip(some["term"], some["n"])) == {"tone": 2, "stonewor*": 1}
