build_layouts: compute the curated rows once and make the other layouts from the stored ones

Symptom: Four stages of about 21 seconds of task time each did the same work, 86 of about 100 seconds in all.
Evidence: The default layout, the layout by year, the sampling for the global sort and the sort itself each validated and parsed the release rows anew.
Fix: The default layout is written first, and the others are made from what it holds.
Effect: at 1 GB of input CPU 1264 -> 573 s, shuffle 0.50 -> 0.50 GB, spill 0.00 -> 0.00 GB, read 4.00 -> 1.72 GB, longest task 24 -> 23 s, peak JVM execution memory of a task 117 -> 109 MB; at 6 GB of input CPU 5952 -> 1987 s, shuffle 3.02 -> 2.99 GB, spill 0.00 -> 0.00 GB, read 23.95 -> 10.28 GB, longest task 29 -> 22 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 1 GB of input CPU 1257 -> 695 s, shuffle 0.50 -> 0.49 GB, spill 0.00 -> 0.00 GB, read 4.01 -> 1.72 GB, longest task 26 -> 28 s, peak JVM execution memory of a task 117 -> 117 MB.

@@ -74,10 +74,13 @@ class Layouts:
         return f"{self.root}/{table}/{layout}"
 
     def write(self, table: str, curated: DataFrame) -> None:
+        """Write every layout of ``table``. The curated rows are computed once, for the
+        default layout; the others are made from what it holds."""
         write_default(curated, self.path(table, "default"))
+        stored = self.read(table, "default")
         if table == "details":
-            write_by_year(curated, self.path(table, "by_year"))
-        numbered = number_rows(curated, table)
+            write_by_year(stored, self.path(table, "by_year"))
+        numbered = number_rows(stored, table)
         for size in BUCKET_SIZES[table]:
             write_bucketed(numbered, size, self.path(table, f"bucket_{size}"))
 

@@ -11,7 +11,7 @@ from stormkeep import schemas
 from stormkeep.operators import analytics as an
 from stormkeep.operators import numbering
 from stormkeep.plans.current import CurrentData
-from stormkeep.plans.layouts import Layouts, write_bucketed
+from stormkeep.plans.layouts import Layouts, layout_names, write_bucketed
 
 from .conftest import data_dir
 
@@ -64,3 +64,18 @@ def test_every_layout_gives_the_same_answers(spark, scratch):
         Counter(tuple(r) for r in cd.curated_details().collect())
     ev = an.events_by_year(layouts.read("details", "bucket_88850"))
     assert ev.agg(F.sum("event_count")).first()[0] == totals[("details", "default")]
+
+
+def test_layouts_hold_the_rows_of_one_computation(spark, scratch):
+    """Each computation of the rows marks them anew, so equal marks show that there was one."""
+    names = schemas.CURATED_SCHEMAS["details"].names
+    storm = {"EVENT_ID": 1, "STATE": "IOWA", "year": 2000}
+    rows = [tuple(r.get(n) for n in names) for r in (storm, storm, {"EVENT_ID": 2}, {})]
+    curated = spark.createDataFrame(rows, schemas.CURATED_SCHEMAS["details"])
+    layouts = Layouts(spark, scratch)
+    layouts.write("details", curated.withColumn("LOCALITY", F.expr("reflect('java.util.UUID', 'randomUUID')")))
+    held = {name: Counter(tuple(r) for r in layouts.read("details", name).select(names).collect())
+            for name in layout_names("details")}
+    assert len(held["default"]) == 4 and all(rows == held["default"] for rows in held.values())
+    layouts.write("fatalities", spark.createDataFrame([], schemas.CURATED_SCHEMAS["fatalities"]))
+    assert layouts.counts().where("table_name = 'fatalities'").count() == 0
