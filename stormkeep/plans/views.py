view_catalog: let the curated views show the stored rows

Symptom: Registering and counting the views validated the release rows a second time for the two curated views, right after the same rows had been stored as layouts.
Evidence: The plan scanned the release rows three more times per table: for repeated keys, for single rows and for the copies of repeated keys.
Fix: details_ltd and fatalities_ltd read the stored default layout, as the bucketed views already read theirs.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1371 -> 643 s, shuffle 0.55 -> 0.52 GB, spill 0.00 -> 0.00 GB, read 6.36 -> 2.89 GB, longest task 28 -> 24 s, peak JVM execution memory of a task 117 -> 109 MB; at 6 GB of input CPU 6576 -> 2292 s, shuffle 3.32 -> 3.14 GB, spill 0.00 -> 0.00 GB, read 38.05 -> 17.33 GB, longest task 30 -> 28 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 1 GB of input CPU 1404 -> 620 s, shuffle 0.55 -> 0.52 GB, spill 0.00 -> 0.00 GB, read 6.36 -> 2.90 GB, longest task 27 -> 25 s, peak JVM execution memory of a task 117 -> 117 MB.

@@ -14,11 +14,14 @@ def register_views(spark: SparkSession, current, layouts) -> list[str]:
     """Register the loaded tables (``details``, ``fatalities``), the curated
     tables (``details_ltd``, ``fatalities_ltd``) and the bucketed layouts of
     218920 and 2560 rows (``details_parted``, ``fatalities_parted``) as
-    temporary views, plus the SQL helper functions. Returns the view names."""
+    temporary views, plus the SQL helper functions. Returns the view names.
+
+    ``layouts`` holds the curated rows of ``current``; the curated views show its
+    default layout, so that queries do not validate and parse release rows again."""
     current.loaded("details").createOrReplaceTempView("details")
     current.loaded("fatalities").createOrReplaceTempView("fatalities")
-    current.curated_details().createOrReplaceTempView("details_ltd")
-    current.curated_fatalities().createOrReplaceTempView("fatalities_ltd")
+    layouts.read("details", "default").createOrReplaceTempView("details_ltd")
+    layouts.read("fatalities", "default").createOrReplaceTempView("fatalities_ltd")
     layouts.read("details", "bucket_218920").createOrReplaceTempView("details_parted")
     layouts.read("fatalities", "bucket_2560").createOrReplaceTempView("fatalities_parted")
     register_functions(spark)

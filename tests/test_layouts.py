@@ -12,7 +12,9 @@ from stormkeep.operators import analytics as an
 from stormkeep.operators import numbering
 from stormkeep.plans.current import CurrentData
 from stormkeep.plans.layouts import Layouts, layout_names, write_bucketed
+from stormkeep.plans.views import register_views
 
+from . import builders as b
 from .conftest import data_dir
 
 
@@ -79,3 +81,18 @@ def test_layouts_hold_the_rows_of_one_computation(spark, scratch):
     assert len(held["default"]) == 4 and all(rows == held["default"] for rows in held.values())
     layouts.write("fatalities", spark.createDataFrame([], schemas.CURATED_SCHEMAS["fatalities"]))
     assert layouts.counts().where("table_name = 'fatalities'").count() == 0
+
+
+def test_curated_views_show_the_stored_rows(spark, tmp_path):
+    """The lake has repeated, conflicting and null keys, null dates and an empty release."""
+    cd = CurrentData(spark, b.build_scenario(spark, str(tmp_path / "lake")))
+    layouts = Layouts(spark, str(tmp_path / "layouts"))
+    curated = {"details": cd.curated_details(), "fatalities": cd.curated_fatalities()}
+    for table, rows in curated.items():
+        layouts.write(table, rows)
+    register_views(spark, cd, layouts)
+    for table, rows in curated.items():
+        view = spark.table(f"{table}_ltd")
+        assert view.dtypes == rows.dtypes
+        assert Counter(tuple(r) for r in view.collect()) == Counter(tuple(r) for r in rows.collect())
+        assert view.inputFiles() and all("/layouts/" in f for f in view.inputFiles())
